@@ -19,11 +19,6 @@ from chronovec.operators.ranking import global_rank
 _TARGET_FIELDS = ["record_id", "pos", "time", "token_id"]
 
 
-def draw_numbers(spark, draws: int) -> DataFrame:
-    """The draw numbers ``1..draws`` as a one-column table."""
-    return spark.range(1, draws + 1).select(F.col("id").cast("int").alias("draw"))
-
-
 def sample_targets(
     tokens: DataFrame,
     draws: int = 1,
@@ -37,8 +32,7 @@ def sample_targets(
     Returns ``entity, draw, record_id, pos, time, token_id`` (plus ``extra_fields``) of the chosen row.
     """
     fields = _TARGET_FIELDS + (extra_fields or [])
-    spark = tokens.sparkSession
-    x = tokens.crossJoin(F.broadcast(draw_numbers(spark, draws)))
+    x = tokens.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
     u = keyed.uniform(seed, "target", F.col("draw"), F.col(entity_col), F.col("record_id"), F.col("pos"))
     x = x.withColumn("_score", -F.log(u) / F.col(weight_col))
     return x.groupBy(entity_col, "draw").agg(*[F.min_by(f, "_score").alias(f) for f in fields])

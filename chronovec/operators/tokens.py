@@ -87,20 +87,17 @@ def tokenize_words(
 ) -> DataFrame:
     """Word mode, entirely in the JVM: lower-cased letter and digit runs looked up in the vocabulary.
 
-    The vocabulary travels as one broadcast map row (its size is checked first), so the lookup needs no shuffle of
-    the records. Words not in the vocabulary map to ``unk_id``.
+    The vocabulary travels as one map value computed once by a scalar subquery (its size is checked first), so the
+    lookup needs no shuffle of the records. Words not in the vocabulary map to ``unk_id``.
     """
     n = vocab.count()
     if n > max_entries:
         raise ValueError(f"vocabulary of {n} entries exceeds the broadcast limit of {max_entries}")
-    ids = F.transform(words(F.col(text_col)), lambda w: F.coalesce(F.element_at(F.col("_vocab"), w), F.lit(unk_id)))
+    vmap = _vocab_map(vocab).scalar()
+    ids = F.transform(words(F.col(text_col)), lambda w: F.coalesce(F.element_at(F.col("_vocab"), w), F.lit(unk_id).cast("bigint")))
     if boundary:
         ids = F.concat(F.array(F.lit(cls_id).cast("bigint")), ids, F.array(F.lit(sep_id).cast("bigint")))
-    return (
-        records.crossJoin(F.broadcast(_vocab_map(vocab)))
-        .withColumn(out_col, F.when(F.col(text_col).isNotNull(), ids))
-        .drop("_vocab")
-    )
+    return records.withColumn("_vocab", vmap).withColumn(out_col, F.when(F.col(text_col).isNotNull(), ids)).drop("_vocab")
 
 
 def explode_tokens(

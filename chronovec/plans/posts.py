@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chronovec.functions.text import clean_text
 from chronovec.operators.split import attach_split, split_by_entity
 from chronovec.operators.tokens import explode_tokens, inverse_frequency, tokenize_word_pieces, tokenize_words
+from chronovec.session import materialize, path_exists
 from chronovec.sources.posts import read_records
 
 TOKEN_COLUMNS = ["entity_id", "record_id", "pos", "time", "label", "token_id", "inv_freq"]
@@ -48,12 +49,17 @@ def prepare_post_tokens(
     clean_mode: str = "strip",
     tokenizer: str = "wordpiece",
     counts: DataFrame | None = None,
+    events_path: str | None = None,
 ) -> DataFrame:
     """The token-event table with ``inv_freq``: one row per token occurrence of every valid post.
 
-    Counts are taken over the whole table, boundary tokens and repeated rows included.
+    Counts are taken over the whole table, boundary tokens and repeated rows included. With ``events_path`` the
+    unweighted events are written there first, so the tokenizer runs once although the counts and the weighted
+    rows both read the events.
     """
     events = post_token_events(raw, vocab, quarantine_path, clean_mode, tokenizer)
+    if events_path is not None:
+        events = materialize(events, events_path)
     return inverse_frequency(events, counts).select(*TOKEN_COLUMNS)
 
 
@@ -71,7 +77,7 @@ def prepare_post_splits(
     the splits without writing them.
     """
     spark = tokens.sparkSession
-    if not regenerate and _store_exists(spark, path):
+    if not regenerate and path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
     assignment = split_by_entity(tokens, train_size, seed)
     split_tokens = attach_split(tokens, assignment).select(*TOKEN_COLUMNS, "split")
@@ -80,9 +86,3 @@ def prepare_post_splits(
     split_tokens.write.mode("overwrite").partitionBy("split").parquet(path)
     return spark.read.parquet(path).select(*TOKEN_COLUMNS, "split")
 
-
-def _store_exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))

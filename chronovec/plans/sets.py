@@ -1,0 +1,36 @@
+"""A set-valued store of distinct rows, partitioned by a hash bucket of a key.
+
+Merging a batch rewrites only the buckets it touches: their stored rows and the batch's rows are unioned and
+de-duplicated on the unique columns, staged, and written back with dynamic partition overwrite. Merging the same
+rows twice, or in any order, leaves the same set, which makes a replayed micro-batch harmless.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chronovec.session import new_work_dir, path_exists
+
+
+def merge_distinct(spark: SparkSession, rows: DataFrame, path: str, key: list[str], unique: list[str],
+                   buckets: int = 64) -> None:
+    new = rows.dropDuplicates(unique).withColumn(
+        "bucket", F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+    )
+    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    merged = new
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        old = spark.read.parquet(path).where(F.col("bucket").isin(touched)).select(*new.columns)
+        merged = old.unionByName(new).dropDuplicates(unique)
+    stage = new_work_dir(spark, "set-stage")
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
+    conf = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(conf, "static")
+    spark.conf.set(conf, "dynamic")
+    try:
+        spark.read.parquet(stage).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    finally:
+        spark.conf.set(conf, previous)

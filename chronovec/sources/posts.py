@@ -24,6 +24,11 @@ POST_SCHEMA = T.StructType(
 )
 
 
+# Read-side stand-in for a quoted empty field, which no real field holds. The reader turns an unquoted empty
+# field into null and a quoted one into this marker, which is then mapped back to the empty string.
+EMPTY_MARKER = "\u0000"
+
+
 def by_position(df: DataFrame, schema: T.StructType = POST_SCHEMA) -> DataFrame:
     """Name and type the first columns of ``df`` by position after ``schema``."""
     if len(df.columns) < len(schema.fields):
@@ -45,7 +50,7 @@ def read_post_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", multi
     would corrupt a field ending in a backslash. Records may span lines. A malformed row, such as a non-integer
     label, fails the read instead of turning into nulls.
     """
-    return (
+    df = (
         spark.read.schema(POST_SCHEMA)
         .option("header", "false")
         .option("quote", '"')
@@ -53,25 +58,33 @@ def read_post_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", multi
         .option("multiLine", str(multi_line).lower())
         .option("encoding", encoding)
         .option("mode", "FAILFAST")
-        .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("emptyValue", EMPTY_MARKER)
         .csv(path)
     )
+    strings = [f.name for f in POST_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+    return df.select(
+        *[F.when(F.col(c) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(c)).alias(c) if c in strings else F.col(c)
+          for c in df.columns]
+    )
+
+
+def csv_field(col) -> "F.Column":
+    """One CSV field: the value in double quotes with inner quotes doubled; null as an empty unquoted field."""
+    text = F.col(col).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(F.col(col).isNull(), F.lit("")).otherwise(quoted)
 
 
 def write_post_csv(df: DataFrame, path: str) -> None:
-    """Write posts in the export's CSV layout: no header, every value quoted, null as an empty unquoted field."""
-    (
-        df.select(*[f.name for f in POST_SCHEMA.fields])
-        .write.mode("overwrite")
-        .option("header", "false")
-        .option("quoteAll", "true")
-        .option("escape", '"')
-        .option("nullValue", None)
-        .option("emptyValue", '""')
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    """Write posts in the export's CSV layout: no header, every value quoted, null as an empty unquoted field.
+
+    Lines are assembled with column expressions and written as UTF-8 text, which gives exact control of how a
+    null differs from an empty string.
+    """
+    line = F.concat_ws(",", *[csv_field(f.name) for f in POST_SCHEMA.fields])
+    df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
 def project_records(raw: DataFrame) -> DataFrame:
@@ -126,6 +139,6 @@ def read_records(
         t0 = F.lit(origin).cast("timestamp_ntz")
         out = valid.withColumn("time", days_since(t0, F.col("ts")))
     else:
-        t0 = valid.agg(F.min("ts").alias("_t0"))
-        out = valid.crossJoin(F.broadcast(t0)).withColumn("time", days_since(F.col("_t0"), F.col("ts"))).drop("_t0")
+        t0 = valid.agg(F.min("ts")).scalar()
+        out = valid.withColumn("time", days_since(t0, F.col("ts")))
     return out.select("entity_id", "record_id", "ts", "time", "label", "text")
