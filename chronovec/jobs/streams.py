@@ -27,13 +27,28 @@ def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def watched(spark: SparkSession, path: str) -> str:
+    """The path a file stream watches: a folder as it is; a single file through a glob that matches only it.
+
+    A file stream lists a folder or a glob for new files; it refuses a plain file path.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def post_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """The post export as a stream, columns named by position after the fixed schema."""
-    return spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    reader = spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(watched(spark, path))
 
 
 def visit_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(VISIT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    reader = spark.readStream.schema(VISIT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(watched(spark, path))
 
 
 def run_available(stream: DataFrame, checkpoint: str, handler) -> None:
@@ -99,7 +114,9 @@ FROM o GROUP BY entity_id, record_id
 
 def _deduplicated_visits(spark: SparkSession, source: str) -> DataFrame:
     """The visit feed with exact repeats dropped within the allowed lateness, codes normalised."""
-    stream = visit_stream(spark, source).withWatermark("recorded_at", LATENESS)
+    # Watermarks need a zoned timestamp; the wall-clock arrival time is read in the session time zone.
+    stream = visit_stream(spark, source).withColumn("_arrival", F.col("recorded_at").cast("timestamp"))
+    stream = stream.withWatermark("_arrival", LATENESS)
     unique = stream.dropDuplicatesWithinWatermark([f.name for f in VISIT_SCHEMA.fields])
     return unique.withColumn("token", normalize_code(F.col("code"))).where(F.col("token").isNotNull())
 

@@ -2,9 +2,10 @@
 
 A window with no ``partitionBy`` sends the whole table to a single task. Instead the rows are range-partitioned on
 the sort key (Spark samples the key to cut balanced ranges, so even one very large group is spread over many
-partitions), sorted within each partition, and numbered locally. The per-partition counts form a table with one
-row per partition; its running offsets are broadcast back. The sort key must be total, so that a recomputed task
-numbers its rows the same way.
+partitions), sorted within each partition, and numbered locally. The numbered rows are written to the shared
+folder once: the range bounds come from a sample, so two evaluations of the same plan could cut the ranges
+differently, and the counts and the rows must see the same cut. The per-partition counts form a table with one
+row per partition; its running offsets are broadcast back. The sort key must be total.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronovec.session import materialize, new_work_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -33,6 +36,7 @@ def global_rank(df: DataFrame, order_cols: list, rank_col: str = "rank", num_par
     numbered = ordered.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_rid"), 33)
     )
+    numbered = materialize(numbered, new_work_dir(df.sparkSession, "rank"))
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -64,6 +68,7 @@ def prefix_sums(
     cols = _sort_cols(group_cols + order_cols)
     n = _partitions(df, num_partitions)
     parted = df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id())
+    parted = materialize(parted, new_work_dir(df.sparkSession, "prefix"))
     local_w = (
         Window.partitionBy("_part", *group_cols).orderBy(*_sort_cols(order_cols)).rowsBetween(Window.unboundedPreceding, -1)
     )
