@@ -356,8 +356,12 @@ def save_model_checkpoint(spark: SparkSession, data_dir: str, run_id: str = RUN)
     ckpt = _t(spark, data_dir, "embedding_checkpoints").where(F.col("run_id") == run_id)
     hist = _t(spark, data_dir, "fit_history").where(
         (F.col("run_id") == run_id) & (F.col("split") == "val") & (F.col("metric") == "loss") & F.col("value").isNotNull()
+        & F.col("step").isNotNull()
     ).select("step", "value").distinct()
-    losses = {int(r["step"]): float(r["value"]) for r in hist.collect()}
+    losses: dict[int, float] = {}
+    for r in hist.collect():
+        step = int(r["step"])
+        losses[step] = min(losses.get(step, float(r["value"])), float(r["value"]))
     steps = sorted(int(r["step"]) for r in ckpt.select("step").distinct().collect())
     store = CheckpointStore(spark, new_work_dir(spark, "model-store"), mode="min")
     for step in steps:

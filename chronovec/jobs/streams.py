@@ -1,10 +1,7 @@
-"""Structured Streaming jobs: posts and visit codes read as unbounded feeds.
+"""Structured Streaming jobs: posts and visit codes read as unbounded feeds into their stores.
 
-Each job reads its table with an explicit schema as a file stream, keeps its progress in a checkpoint under the
-shared folder and writes through ``foreachBatch`` into stores that are idempotent per micro-batch: set-based
-merges or per-batch folders overwritten by batch id. A batch replayed after a failure therefore rewrites exactly
-what it wrote before, so stopping and restarting neither loses nor doubles rows. The jobs run with an
-``availableNow`` trigger, which processes everything that has arrived and stops; a scheduler re-runs them.
+The ingestion itself lives in :mod:`chronovec.streaming.ingest`; these jobs point it at a data folder, run it
+once over everything that has arrived and return the resulting table.
 """
 
 from __future__ import annotations
@@ -12,78 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronovec.functions.text import days_since, normalize_code
-from chronovec.plans.records import merge_batch, read_merged
+from chronovec.plans.records import read_merged
 from chronovec.session import new_work_dir, path_exists
-from chronovec.sources.posts import POST_SCHEMA, with_parsed_time
-from chronovec.sources.visits import VISIT_SCHEMA
-
-POST_ORIGIN = "2009-04-06 00:00:00"
-VISIT_ORIGIN = "2015-01-01 00:00:00"
-LATENESS = "120 days"
-
+from chronovec.streaming.ingest import (
+    ingest_post_records,
+    ingest_post_token_counts,
+    ingest_visit_code_rows,
+    ingest_visit_tokens,
+)
 
 def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def watched(spark: SparkSession, path: str) -> str:
-    """The path a file stream watches: a folder as it is; a single file through a glob that matches only it.
-
-    A file stream lists a folder or a glob for new files; it refuses a plain file path.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
-
-
-def post_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The post export as a stream, columns named by position after the fixed schema."""
-    reader = spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(watched(spark, path))
-
-
-def visit_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    reader = spark.readStream.schema(VISIT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(watched(spark, path))
-
-
-def run_available(stream: DataFrame, checkpoint: str, handler) -> None:
-    """Process all input that has arrived through ``handler(batch_df, batch_id)``, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-# --- post records ----------------------------------------------------------------------------------------------
-
-
-def ingest_post_records(spark: SparkSession, source: str, store: str) -> None:
-    """Stream posts from ``source`` into the records store at ``store``; invalid rows go to its quarantine."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = with_parsed_time(batch)
-        bad = checked.where(F.col("reason").isNotNull())
-        bad.write.mode("overwrite").parquet(f"{store}/quarantine/batch={batch_id}")
-        good = checked.where(F.col("reason").isNull()).select(
-            F.col("user_name").alias("entity_id"),
-            F.col("ids").alias("record_id"),
-            days_since(F.lit(POST_ORIGIN).cast("timestamp_ntz"), F.col("ts")).alias("time"),
-            F.when(F.col("label") == 4, F.lit(1).cast("bigint")).otherwise(F.col("label")).alias("label"),
-            "text",
-        )
-        merge_batch(batch.sparkSession, good, f"{store}/table")
-
-    run_available(post_stream(spark, source), f"{store}/checkpoint", handle)
-
-
 def stream_post_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts ingested as a stream into the records table keyed by author and post id."""
     store = new_work_dir(spark, "post-record-stream")
@@ -109,29 +47,6 @@ FROM o GROUP BY entity_id, record_id
 """
 
 
-# --- visit code counts -----------------------------------------------------------------------------------------
-
-
-def _deduplicated_visits(spark: SparkSession, source: str) -> DataFrame:
-    """The visit feed with exact repeats dropped within the allowed lateness, codes normalised."""
-    # Watermarks need a zoned timestamp; the wall-clock arrival time is read in the session time zone.
-    stream = visit_stream(spark, source).withColumn("_arrival", F.col("recorded_at").cast("timestamp"))
-    stream = stream.withWatermark("_arrival", LATENESS)
-    unique = stream.dropDuplicatesWithinWatermark([f.name for f in VISIT_SCHEMA.fields])
-    return unique.withColumn("token", normalize_code(F.col("code"))).where(F.col("token").isNotNull())
-
-
-def ingest_visit_code_rows(spark: SparkSession, source: str, store: str) -> None:
-    """Keep the distinct ``(code, visit_id, seq)`` rows of the feed, bucketed by code, as a set-based store."""
-    from chronovec.plans.sets import merge_distinct
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("token").alias("code"), "visit_id", "seq", "visit_time", "recorded_at")
-        merge_distinct(batch.sparkSession, rows, f"{store}/rows", key=["code"], unique=["code", "visit_id", "seq"])
-
-    run_available(_deduplicated_visits(spark, source), f"{store}/checkpoint", handle)
-
-
 def stream_visit_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running occurrence counts per normalised code over the visit feed."""
     store = new_work_dir(spark, "visit-count-stream")
@@ -154,26 +69,6 @@ FROM k GROUP BY code
 """
 
 
-# --- visit tokens ----------------------------------------------------------------------------------------------
-
-
-def ingest_visit_tokens(spark: SparkSession, source: str, store: str) -> None:
-    """Append normalised code tokens of the feed to the token table, one folder per micro-batch."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            F.col("patient_key").alias("entity_id"),
-            F.col("visit_id").alias("record_id"),
-            F.col("seq").alias("pos"),
-            days_since(F.lit(VISIT_ORIGIN).cast("timestamp_ntz"), F.col("visit_time")).alias("time"),
-            F.col("outcome").alias("label"),
-            "token",
-        )
-        out.write.mode("overwrite").parquet(f"{store}/tokens/batch={batch_id}")
-
-    run_available(_deduplicated_visits(spark, source), f"{store}/checkpoint", handle)
-
-
 def stream_visit_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised visit code tokens appended from the feed, repeats dropped."""
     store = new_work_dir(spark, "visit-token-stream")
@@ -193,32 +88,6 @@ FROM r WHERE code IS NOT NULL AND trim(code) <> ''
 """
 
 
-# --- post token counts -----------------------------------------------------------------------------------------
-
-
-def ingest_post_token_counts(spark: SparkSession, source: str, vocab: DataFrame, store: str) -> None:
-    """Running word-piece counts over the post stream; each batch rewrites the complete, vocabulary-sized counts."""
-    from chronovec.functions.text import clean_text
-    from chronovec.operators.tokens import tokenize_word_pieces
-
-    checked = with_parsed_time(post_stream(spark, source)).where(F.col("reason").isNull())
-    src = checked.select(clean_text(F.col("text"), "strip").alias("_clean"))
-    ids = tokenize_word_pieces(src, vocab, text_col="_clean")
-    counts = ids.select(F.explode("token_ids").alias("token_id")).groupBy("token_id").agg(F.count(F.lit(1)).alias("count"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/counts")
-
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{store}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
 def stream_post_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-piece occurrence counts maintained over posts read as a stream."""
     store = new_work_dir(spark, "post-count-stream")

@@ -22,6 +22,9 @@ SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"]
 # The largest vocabulary copied to every executor; a vocabulary is a model-sized table, not a data-sized one.
 MAX_SHIPPED_VOCAB = 5_000_000
 
+# The largest per-token counts table that is broadcast to the token rows (ids and counts are two longs per row).
+MAX_BROADCAST_COUNTS = 2_000_000
+
 
 def vocabulary_dict(vocab: DataFrame, max_entries: int = MAX_SHIPPED_VOCAB) -> dict[str, int]:
     """The vocabulary as a token-to-id dict on the Spark driver, after checking its size."""
@@ -133,11 +136,15 @@ def token_counts(tokens: DataFrame, token_col: str = "token_id") -> DataFrame:
 def inverse_frequency(tokens: DataFrame, counts: DataFrame | None = None, token_col: str = "token_id") -> DataFrame:
     """Attach ``inv_freq = 1 / count`` of each row's token; a token missing from supplied counts counts as 1.
 
-    The counts table has one row per distinct token, bounded by the vocabulary, so it is broadcast; a frequent
-    token therefore never becomes a hot shuffle key.
+    The counts table has one row per distinct token. Up to ``MAX_BROADCAST_COUNTS`` rows it is broadcast, so a
+    frequent token never becomes a hot shuffle key; a larger one is joined by a shuffle, where adaptive execution
+    splits the partitions of frequent tokens.
     """
     counts = token_counts(tokens, token_col) if counts is None else counts
-    joined = tokens.join(F.broadcast(counts.select(token_col, "count")), token_col, "left")
+    counts = counts.select(token_col, "count")
+    if counts.count() <= MAX_BROADCAST_COUNTS:
+        counts = F.broadcast(counts)
+    joined = tokens.join(counts, token_col, "left")
     return joined.withColumn("inv_freq", F.lit(1.0) / F.coalesce(F.col("count"), F.lit(1)).cast("double")).drop("count")
 
 

@@ -95,6 +95,48 @@ def sum_vectors(df: DataFrame, key_cols: list[str], vec_col: str, out_col: str |
     )
 
 
+def sum_vectors_dense(df: DataFrame, key_cols: list[str], vec_col: str, out_col: str | None = None) -> DataFrame:
+    """Element-wise sum of ``vec_col`` per key, for wide vectors.
+
+    Each partition first adds its own rows per key with NumPy, so at most one partial vector per key and partition
+    leaves the task; the partials are then gathered per key (a list bounded by the number of partitions, however
+    frequent the key) and added. Nothing is flattened to one row per dimension.
+    """
+    out_col = out_col or vec_col
+    spark = df.sparkSession
+    ship_package(spark)
+    src = df.select(*key_cols, vec_col)
+    schema = src.schema
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict = {}
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            codes = pdf.groupby(key_cols, sort=False, dropna=False).ngroup().to_numpy()
+            firsts = pdf.drop_duplicates(subset=key_cols).reset_index(drop=True)
+            mat = np.stack(pdf[vec_col].map(lambda a: np.asarray(a, dtype=np.float64)).to_numpy())
+            sums = np.zeros((len(firsts), mat.shape[1]))
+            np.add.at(sums, codes, mat)
+            # Group numbers follow first appearance, as the rows of ``firsts`` do.
+            for i, row in enumerate(firsts[key_cols].itertuples(index=False, name=None)):
+                if row in acc:
+                    acc[row] += sums[i]
+                else:
+                    acc[row] = sums[i].copy()
+        if acc:
+            keys = list(acc)
+            out = pd.DataFrame(keys, columns=key_cols)
+            out[vec_col] = [acc[k] for k in keys]
+            yield out
+
+    parts = src.mapInPandas(partial, schema)
+    gathered = parts.groupBy(*key_cols).agg(F.collect_list(vec_col).alias("_parts"))
+    zeros = F.transform(F.element_at("_parts", 1), lambda _: F.lit(0.0))
+    total = F.aggregate("_parts", zeros, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
+    return gathered.select(*key_cols, total.alias(out_col))
+
+
 def _exact_topk(queries: np.ndarray, qids: np.ndarray, base: np.ndarray, bids: np.ndarray, k: int):
     """Top ``k`` base rows per query by exact squared distance, ties by id; yields (qid, id, dist) arrays."""
     qn = (queries * queries).sum(1)

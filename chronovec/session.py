@@ -12,6 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 _SHIPPED: set[str] = set()
 
 
+# Settings the jobs are designed for: adaptive execution re-plans joins and aggregates from runtime sizes,
+# splits skewed join partitions (one author may hold a large share of all rows) and merges small partitions.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+}
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply :data:`RECOMMENDED_CONF` to a session."""
+    for k, v in RECOMMENDED_CONF.items():
+        spark.conf.set(k, v)
+    return spark
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stored tables.
 

@@ -16,7 +16,8 @@ def test_upsert_is_idempotent_and_order_free(spark, small_dir):
     once = new_work_dir(spark, "upsert-once")
     merge_records(spark, recs, once)
     merge_records(spark, recs, once)
-    parts = recs.randomSplit([0.5, 0.5], seed=1)
+    half = F.pmod(F.xxhash64("entity_id", "record_id", "text"), F.lit(2)) == 0
+    parts = [recs.where(half), recs.where(~half)]
     split = new_work_dir(spark, "upsert-split")
     merge_records(spark, parts[1], split)
     merge_records(spark, parts[0], split)
