@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronovec.session import new_work_dir, path_exists
+from chronovec.session import new_work_dir, path_exists, remove_path
 
 ROW_COLUMNS = ["entity_id", "record_id", "time", "label", "text"]
 KEY = ["entity_id", "record_id"]
@@ -49,20 +49,16 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, buckets: int =
         return
     rows_path, records_path = f"{path}/rows", f"{path}/records"
     merged = new_rows
-    if path_exists(spark, f"{rows_path}/_SUCCESS"):
+    if path_exists(spark, rows_path):
         old = spark.read.parquet(rows_path).where(F.col("bucket").isin(touched)).select(*ROW_COLUMNS, "bucket")
         merged = old.unionByName(new_rows).dropDuplicates([*ROW_COLUMNS, "bucket"])
     stage = new_work_dir(spark, "records-stage")
     merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
     staged = spark.read.parquet(stage)
-    writer_conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(writer_conf, "static")
-    spark.conf.set(writer_conf, "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(rows_path)
-        records_from_rows(staged).write.mode("overwrite").partitionBy("bucket").parquet(records_path)
-    finally:
-        spark.conf.set(writer_conf, previous)
+    dynamic = {"partitionOverwriteMode": "dynamic"}
+    staged.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(rows_path)
+    records_from_rows(staged).write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(records_path)
+    remove_path(spark, stage)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:

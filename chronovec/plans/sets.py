@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronovec.session import new_work_dir, path_exists
+from chronovec.session import new_work_dir, path_exists, remove_path
 
 
 def merge_distinct(spark: SparkSession, rows: DataFrame, path: str, key: list[str], unique: list[str],
@@ -22,15 +22,11 @@ def merge_distinct(spark: SparkSession, rows: DataFrame, path: str, key: list[st
     if not touched:
         return
     merged = new
-    if path_exists(spark, f"{path}/_SUCCESS"):
+    if path_exists(spark, path):
         old = spark.read.parquet(path).where(F.col("bucket").isin(touched)).select(*new.columns)
         merged = old.unionByName(new).dropDuplicates(unique)
     stage = new_work_dir(spark, "set-stage")
     merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(conf, "static")
-    spark.conf.set(conf, "dynamic")
-    try:
-        spark.read.parquet(stage).write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set(conf, previous)
+    writer = spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("bucket").parquet(path)
+    remove_path(spark, stage)
