@@ -113,9 +113,15 @@ def sum_vectors_dense(df: DataFrame, key_cols: list[str], vec_col: str, out_col:
         for pdf in batches:
             if len(pdf) == 0:
                 continue
+            arrays = pdf[vec_col].map(lambda a: np.asarray(a, dtype=np.float64)).to_numpy()
+            if len({a.shape for a in arrays}) > 1:
+                # Keys of different widths (such as one row per named parameter) are added row by row.
+                for row, a in zip(pdf[key_cols].itertuples(index=False, name=None), arrays):
+                    acc[row] = acc[row] + a if row in acc else a.copy()
+                continue
             codes = pdf.groupby(key_cols, sort=False, dropna=False).ngroup().to_numpy()
             firsts = pdf.drop_duplicates(subset=key_cols).reset_index(drop=True)
-            mat = np.stack(pdf[vec_col].map(lambda a: np.asarray(a, dtype=np.float64)).to_numpy())
+            mat = np.stack(arrays)
             sums = np.zeros((len(firsts), mat.shape[1]))
             np.add.at(sums, codes, mat)
             # Group numbers follow first appearance, as the rows of ``firsts`` do.
