@@ -71,20 +71,21 @@ def parse_event_time(date, zone_literal: str = "PDT ") -> Column:
     rest = delete_first(date, zone_literal)
     ok = rest.rlike(_DATE_PATTERN)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(rest, _DATE_PATTERN, i)
+    # The layout is fixed-width once it matches: 'Mon Apr 06 22:19:45 2009'.
+    def part(start: int, length: int) -> Column:
+        return F.substring(rest, start, length)
 
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), part(2)).cast("int")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), part(5, 3)).cast("int")
     ts = F.try_make_timestamp_ntz(
-        part(7).try_cast("int"),
+        part(21, 4).cast("int"),
         month,
-        part(3).try_cast("int"),
-        part(4).try_cast("int"),
-        part(5).try_cast("int"),
-        part(6).try_cast("int"),
+        part(9, 2).cast("int"),
+        part(12, 2).cast("int"),
+        part(15, 2).cast("int"),
+        part(18, 2).cast("int"),
     )
     ts = F.when(ok, ts)
-    return F.when(F.date_format(ts, "EEE") == part(1), ts)
+    return F.when(F.date_format(ts, "EEE") == part(1, 3), ts)
 
 
 def whole_seconds_between(start, end) -> Column:

@@ -34,6 +34,19 @@ def vocabulary_dict(vocab: DataFrame, max_entries: int = MAX_SHIPPED_VOCAB) -> d
     return {r["token"]: int(r["token_id"]) for r in vocab.select("token", "token_id").collect()}
 
 
+def spread(df: DataFrame, key_cols: list[str] | None = None) -> DataFrame:
+    """Hash-partition ``df`` over the cluster's cores when its input gives fewer partitions than cores.
+
+    A small table stored as one file arrives as a single partition, which would run an expensive per-row step in
+    one task. Large inputs already have many partitions and pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    cols = key_cols or [c for c in df.columns if c in ("entity_id", "record_id", "user_name", "ids")] or df.columns
+    return df.repartition(cores, *cols)
+
+
 def _special_id(table: dict[str, int], token: str) -> int:
     if token not in table:
         raise ValueError(f"vocabulary has no {token} token")
@@ -55,6 +68,7 @@ def tokenize_word_pieces(
     """
     spark = records.sparkSession
     ship_package(spark)
+    records = spread(records)
     table = vocabulary_dict(vocab)
     unk = _special_id(table, "[UNK]")
     cls_id = _special_id(table, "[CLS]") if boundary else None

@@ -123,7 +123,13 @@ def read_records(
     ``quarantine_path`` when one is given. ``time`` counts whole seconds from ``origin`` (a timestamp literal) or, by
     default, from the earliest valid post, in days. Repeated rows stay.
     """
-    checked = with_parsed_time(raw, zone_literal)
+    from chronovec.operators.tokens import spread
+    from chronovec.session import materialize, new_work_dir
+
+    # The parsed and checked rows are written once: the quarantine, the emptiness check, the time origin and the
+    # records all read that table instead of parsing every date again.
+    checked = with_parsed_time(spread(raw, ["user_name", "ids"]), zone_literal)
+    checked = materialize(checked, new_work_dir(raw.sparkSession, "checked-posts"))
     if quarantine_path is not None:
         checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
     valid = checked.where(F.col("reason").isNull()).select(
