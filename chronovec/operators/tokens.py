@@ -38,8 +38,11 @@ def spread(df: DataFrame, key_cols: list[str] | None = None) -> DataFrame:
     """Hash-partition ``df`` over the cluster's cores when its input gives fewer partitions than cores.
 
     A small table stored as one file arrives as a single partition, which would run an expensive per-row step in
-    one task. Large inputs already have many partitions and pass through without a shuffle.
+    one task. Large inputs already have many partitions and pass through without a shuffle. Streams pass through as
+    they are: their micro-batches are partitioned by the file source.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
