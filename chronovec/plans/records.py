@@ -41,24 +41,54 @@ def records_from_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def touched_buckets(spark: SparkSession, path: str) -> list[int]:
+    """Bucket numbers present in a table partitioned by ``bucket``, read from its folder names (no scan)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("bucket="))
+
+
+def by_bucket(df: DataFrame) -> DataFrame:
+    """Hash-distribute rows by their bucket, so each task writes whole buckets (one file per bucket) and later
+    de-duplication and grouping on finer keys that include the bucket need no further exchange."""
+    return df.repartition("bucket")
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, path: str, buckets: int = 64) -> None:
-    """Merge one batch of rows (``entity_id, record_id, time, label, text``) into the store at ``path``."""
-    new_rows = batch.select(*ROW_COLUMNS).dropDuplicates(ROW_COLUMNS).withColumn("bucket", bucket_of(buckets))
-    touched = [r["bucket"] for r in new_rows.select("bucket").distinct().collect()]
+    """Merge one batch of rows (``entity_id, record_id, time, label, text``) into the store at ``path``.
+
+    The batch is bucketed and written once to a staging folder; the buckets it touched are read from the staged
+    folder names, so the input is evaluated a single time. Only those buckets of the stored rows are read back.
+    """
+    new_rows = by_bucket(batch.select(*ROW_COLUMNS).withColumn("bucket", bucket_of(buckets)))
+    new_rows = new_rows.dropDuplicates([*ROW_COLUMNS, "bucket"])
+    incoming = new_work_dir(spark, "records-incoming")
+    new_rows.write.mode("overwrite").partitionBy("bucket").parquet(incoming)
+    touched = touched_buckets(spark, incoming)
     if not touched:
+        remove_path(spark, incoming)
         return
     rows_path, records_path = f"{path}/rows", f"{path}/records"
-    merged = new_rows
+    stage = incoming
     if path_exists(spark, rows_path):
+        # The stored rows cannot be rewritten by a job that reads them, so the union is staged first.
+        merged = spark.read.parquet(incoming).select(*ROW_COLUMNS, "bucket")
         old = spark.read.parquet(rows_path).where(F.col("bucket").isin(touched)).select(*ROW_COLUMNS, "bucket")
-        merged = old.unionByName(new_rows).dropDuplicates([*ROW_COLUMNS, "bucket"])
-    stage = new_work_dir(spark, "records-stage")
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
+        merged = by_bucket(old.unionByName(merged)).dropDuplicates([*ROW_COLUMNS, "bucket"])
+        stage = new_work_dir(spark, "records-stage")
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
     staged = spark.read.parquet(stage)
     dynamic = {"partitionOverwriteMode": "dynamic"}
     staged.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(rows_path)
-    records_from_rows(staged).write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(records_path)
-    remove_path(spark, stage)
+    records = records_from_rows(by_bucket(staged))
+    records.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(records_path)
+    if stage != incoming:
+        remove_path(spark, stage)
+    remove_path(spark, incoming)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:

@@ -10,23 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronovec.plans.records import by_bucket, touched_buckets
 from chronovec.session import new_work_dir, path_exists, remove_path
 
 
 def merge_distinct(spark: SparkSession, rows: DataFrame, path: str, key: list[str], unique: list[str],
                    buckets: int = 64) -> None:
-    new = rows.dropDuplicates(unique).withColumn(
-        "bucket", F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-    )
-    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+    new = by_bucket(rows.withColumn("bucket", bucket)).dropDuplicates([*unique, "bucket"])
+    incoming = new_work_dir(spark, "set-incoming")
+    new.write.mode("overwrite").partitionBy("bucket").parquet(incoming)
+    touched = touched_buckets(spark, incoming)
     if not touched:
+        remove_path(spark, incoming)
         return
-    merged = new
+    stage = incoming
     if path_exists(spark, path):
+        # The stored rows cannot be rewritten by a job that reads them, so the union is staged first.
+        merged = spark.read.parquet(incoming).select(*new.columns)
         old = spark.read.parquet(path).where(F.col("bucket").isin(touched)).select(*new.columns)
-        merged = old.unionByName(new).dropDuplicates(unique)
-    stage = new_work_dir(spark, "set-stage")
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
+        merged = by_bucket(old.unionByName(merged)).dropDuplicates([*unique, "bucket"])
+        stage = new_work_dir(spark, "set-stage")
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
     writer = spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("bucket").parquet(path)
-    remove_path(spark, stage)
+    if stage != incoming:
+        remove_path(spark, stage)
+    remove_path(spark, incoming)

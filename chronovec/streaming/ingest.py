@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronovec.functions.text import days_since, normalize_code
+from chronovec.operators.tokens import spread
 from chronovec.plans.records import merge_batch
 from chronovec.sources.posts import POST_SCHEMA, with_parsed_time
 from chronovec.sources.visits import VISIT_SCHEMA
@@ -61,7 +62,8 @@ def ingest_post_records(spark: SparkSession, source: str, store: str) -> None:
     """Stream posts from ``source`` into the records store at ``store``; invalid rows go to its quarantine."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = with_parsed_time(batch)
+        # The batch is parsed once and kept for both writes; a lost block is recomputed from the batch's files.
+        checked = with_parsed_time(spread(batch, ["user_name", "ids"])).persist()
         bad = checked.where(F.col("reason").isNotNull())
         bad.write.mode("overwrite").parquet(f"{store}/quarantine/batch={batch_id}")
         good = checked.where(F.col("reason").isNull()).select(
@@ -72,6 +74,7 @@ def ingest_post_records(spark: SparkSession, source: str, store: str) -> None:
             "text",
         )
         merge_batch(batch.sparkSession, good, f"{store}/table")
+        checked.unpersist()
 
     run_available(post_stream(spark, source), f"{store}/checkpoint", handle)
 
