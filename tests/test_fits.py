@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronovec.operators import sampling as smp
-from chronovec.operators.classifier import gradient_step_figures, init_layers, sequence_bags
+from chronovec.operators.classifier import (
+    gradient_step_figures,
+    init_layers,
+    sequence_bags,
+    sequence_gradient_figures,
+    vector_table,
+)
 from chronovec.operators.skipgram import fit_skipgram
 from chronovec.operators.tokens import inverse_frequency
 
@@ -92,3 +98,45 @@ def test_classifier_gradients_match_finite_differences(spark):
             numeric = (_forward(params, up, seqs, labels) - _forward(params, down, seqs, labels)) / (2 * eps)
             assert dv[t][k] == pytest.approx(numeric, abs=1e-6)
     tout.unpersist()
+
+
+def test_broadcast_gradients_equal_join_gradients(spark):
+    rng = np.random.default_rng(9)
+    vectors = {t: rng.normal(size=3) for t in range(7)}
+    # Repeated tokens, a one-token record and a record holding every token.
+    seqs = [[0, 1, 2], [3, 3, 4], [5], [2, 4, 0, 5, 6, 1, 3], [6, 6, 6, 6]]
+    labels = [1.0, 0.0, 1.0, 0.0, 1.0]
+    params = init_layers(3, 4, seed=5)
+    vdf = spark.createDataFrame([(t, v.tolist()) for t, v in vectors.items()], "token_id bigint, vector array<double>")
+    sdf = spark.createDataFrame(
+        [("a", i, s, len(s), int(y)) for i, (s, y) in enumerate(zip(seqs, labels))],
+        "entity_id string, record_id bigint, token_ids array<bigint>, length int, label bigint",
+    ).repartition(3)
+    lab = sdf.select("entity_id", "record_id", F.col("label").cast("double").alias("label"))
+    loss_j, n_j, grads_j, vg_j, tout_j = gradient_step_figures(sequence_bags(sdf), lab, vdf, params, True)
+    table = vector_table(vdf)
+    loss_b, n_b, grads_b, vg_b, tout_b = sequence_gradient_figures(sdf, table, params, True)
+    assert n_b == n_j == 5
+    assert loss_b == pytest.approx(loss_j, abs=1e-12)
+    assert loss_b == pytest.approx(_forward(params, vectors, seqs, labels), abs=1e-12)
+    for name in grads_j:
+        np.testing.assert_allclose(grads_b[name], grads_j[name], atol=1e-12)
+    dj = {r["token_id"]: np.array(r["grad"]) for r in vg_j.collect()}
+    db = {r["token_id"]: np.array(r["grad"]) for r in vg_b.collect()}
+    assert set(dj) == set(db) == set(range(7))
+    for t in dj:
+        np.testing.assert_allclose(db[t], dj[t], atol=1e-12)
+    tout_j.unpersist()
+    tout_b.unpersist()
+    table.unpersist()
+
+
+def test_broadcast_table_refuses_unknown_tokens(spark):
+    vdf = spark.createDataFrame([(0, [1.0, 0.0]), (2, [0.0, 1.0])], "token_id bigint, vector array<double>")
+    sdf = spark.createDataFrame(
+        [("a", 1, [0, 1], 2, 1)], "entity_id string, record_id bigint, token_ids array<bigint>, length int, label bigint"
+    )
+    table = vector_table(vdf)
+    with pytest.raises(Exception, match="token id without a vector"):
+        sequence_gradient_figures(sdf, table, init_layers(2, 2), False)
+    assert vector_table(vdf, limit=8) is None

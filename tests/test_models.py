@@ -122,6 +122,31 @@ def test_classifier_pooling_and_padding(spark):
     assert padded[2]["logit"] == pytest.approx(1 / 3)
 
 
+def test_prediction_paths_agree(spark, monkeypatch):
+    """The broadcast path and the join path (forced by a zero size limit) give the same pooled means and logits."""
+    from chronovec.operators import classifier
+
+    vectors = spark.createDataFrame([(k, v) for k, v in T.items()], "token_id bigint, vector array<double>")
+    seqs = spark.createDataFrame(
+        [("a", 1, [1, 2, 3], 3, 0), ("a", 2, [1], 1, 1), ("b", 3, [3, 3, 0, 2], 4, 1)],
+        "entity_id string, record_id bigint, token_ids array<bigint>, length int, label bigint",
+    )
+    params = classifier.init_layers(2, 3, seed=1)
+    batched = seqs.withColumn("batch_id", F.when(F.col("record_id") < 3, 0).otherwise(1).cast("bigint"))
+    fast = {r["record_id"]: r for r in predict(seqs, vectors, params).collect()}
+    fast_pad = {r["record_id"]: r for r in predict_padded(batched, vectors, params).collect()}
+    original = classifier.vector_table
+    monkeypatch.setattr(classifier, "vector_table", lambda v, limit=0: original(v, limit=0))
+    slow = {r["record_id"]: r for r in predict(seqs, vectors, params).collect()}
+    slow_pad = {r["record_id"]: r for r in predict_padded(batched, vectors, params).collect()}
+    assert set(fast) == set(slow) == {1, 2, 3}
+    for k in fast:
+        assert fast[k]["pooled"] == pytest.approx(slow[k]["pooled"], abs=1e-12)
+        assert fast[k]["logit"] == pytest.approx(slow[k]["logit"], abs=1e-12)
+        assert fast_pad[k]["pooled"] == pytest.approx(slow_pad[k]["pooled"], abs=1e-12)
+        assert fast_pad[k]["batch_id"] == slow_pad[k]["batch_id"]
+
+
 def test_auroc_exact_and_one_class(spark):
     rows = [("a", 0.1, 0), ("a", 0.4, 0), ("a", 0.4, 1), ("a", 0.8, 1), ("b", 0.3, 1), ("b", 0.5, 1)]
     df = spark.createDataFrame(rows, "g string, score double, label bigint")
