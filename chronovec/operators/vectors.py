@@ -95,18 +95,20 @@ def sum_vectors(df: DataFrame, key_cols: list[str], vec_col: str, out_col: str |
     )
 
 
-def sum_vectors_dense(df: DataFrame, key_cols: list[str], vec_col: str, out_col: str | None = None) -> DataFrame:
-    """Element-wise sum of ``vec_col`` per key, for wide vectors.
+def sum_vectors_dense(df: DataFrame, key_cols: list[str], vec_col: str, out_col: str | None = None,
+                      weight_col: str | None = None) -> DataFrame:
+    """Element-wise sum of ``vec_col`` (each row scaled by ``weight_col`` when given) per key, for wide vectors.
 
     Each partition first adds its own rows per key with NumPy, so at most one partial vector per key and partition
     leaves the task; the partials are then gathered per key (a list bounded by the number of partitions, however
-    frequent the key) and added. Nothing is flattened to one row per dimension.
+    frequent the key) and added. Nothing is flattened to one row per dimension, and a row's weight is applied once
+    per row inside the task.
     """
     out_col = out_col or vec_col
     spark = df.sparkSession
     ship_package(spark)
-    src = df.select(*key_cols, vec_col)
-    schema = src.schema
+    src = df.select(*key_cols, vec_col, *([weight_col] if weight_col else []))
+    schema = df.select(*key_cols, vec_col).schema
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict = {}
@@ -114,6 +116,10 @@ def sum_vectors_dense(df: DataFrame, key_cols: list[str], vec_col: str, out_col:
             if len(pdf) == 0:
                 continue
             arrays = pdf[vec_col].map(lambda a: np.asarray(a, dtype=np.float64)).to_numpy()
+            if weight_col:
+                weights = pdf[weight_col].to_numpy(dtype=np.float64)
+                arrays = pd.Series([a * w for a, w in zip(arrays, weights)], dtype=object).to_numpy()
+                pdf = pdf.drop(columns=[weight_col])
             if len({a.shape for a in arrays}) > 1:
                 # Keys of different widths (such as one row per named parameter) are added row by row.
                 for row, a in zip(pdf[key_cols].itertuples(index=False, name=None), arrays):
