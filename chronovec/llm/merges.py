@@ -25,14 +25,13 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 
-from chronovec.llm.texts import blocks, mix, text_bytes
+from chronovec.llm.texts import PartHashes, blocks, mix, text_bytes
 
 END = "\n"  # closes a word where the vocabulary marks word ends
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LONG = 40
 TEXT_BYTES = 8_000_000  # texts worked on at once
 _ARC_BITS = 20
-_BASE = 0x5851F42D4C957F2F
 
 
 @lru_cache(maxsize=4)
@@ -105,22 +104,6 @@ class _Table:
         return found
 
 
-class _Spelling:
-    """Hashes of all parts of the bytes of many words."""
-
-    def __init__(self, raw: np.ndarray):
-        powers = np.full(len(raw) + 1, _BASE, dtype=np.uint64)
-        inverse = np.full(len(raw) + 1, pow(_BASE, -1, 1 << 64), dtype=np.uint64)
-        powers[0] = inverse[0] = 1
-        self.down = np.cumprod(inverse)
-        self.sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-        codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C13))
-        np.cumsum(codes[raw] * np.cumprod(powers)[:-1], out=self.sums[1:])
-
-    def part(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.down[start] + (end - start).astype(np.uint64))
-
-
 class Automaton:
     """The tokens' automaton of one byte-level merge vocabulary."""
 
@@ -153,7 +136,7 @@ class Automaton:
         raw, offsets = np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum([0, *map(len, tokens)])
         numbers = np.array([self.ids[t] for t in tokens])
         self.sizes[numbers] = np.diff(offsets)
-        self.tokens = _Table(_Spelling(raw).part(offsets[:-1], offsets[1:]), numbers)
+        self.tokens = _Table(PartHashes(raw)(offsets[:-1], offsets[1:]), numbers)
         self.lengths = [k for k in np.unique(self.sizes).tolist() if k]
         self.arc_keys = np.zeros(1 << _ARC_BITS, dtype=np.uint64)
         self.arc_open = np.zeros(1 << _ARC_BITS, dtype=bool)
@@ -201,7 +184,7 @@ class Automaton:
         begins; there is exactly one.
         """
         last, count = np.full(len(raw), -1, dtype=np.int64), np.zeros(len(raw), dtype=np.int64)
-        spelling, sizes = _Spelling(raw), np.diff(offsets)
+        spelling, sizes = PartHashes(raw), np.diff(offsets)
         for word in np.flatnonzero(sizes > LONG).tolist():
             self._walk(raw, int(offsets[word]), int(offsets[word + 1]), last, count)
         short = np.flatnonzero(sizes <= LONG)
@@ -215,7 +198,7 @@ class Automaton:
                 if length > size or not len(first):
                     continue
                 begin = first + (size - length)
-                token = self.tokens.get(spelling.part(begin, begin + length))
+                token = self.tokens.get(spelling(begin, begin + length))
                 fits = token >= 0
                 if length < size:
                     some = np.flatnonzero(fits)

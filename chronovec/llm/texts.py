@@ -92,11 +92,25 @@ def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return begin, end, np.searchsorted(begin, offsets)
 
 
+class PartHashes:
+    """Hashes of any parts of some bytes."""
+
+    def __init__(self, raw: np.ndarray, fold_case: bool = False):
+        up, self.down = _powers(len(raw) + 1)
+        self.sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+        np.cumsum(_byte_codes(fold_case)[raw] * up[: len(raw)], out=self.sums[1:])
+
+    def __call__(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[begin]) * self.down[begin] + (end - begin).astype(np.uint64))
+
+    def all_of(self, width: int) -> np.ndarray:
+        """The hashes of all parts of ``width`` bytes, in order."""
+        count = max(0, len(self.sums) - width)
+        return mix((self.sums[width:] - self.sums[:count]) * self.down[:count] + np.uint64(width))
+
+
 def word_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    up, down = _powers(len(raw) + 1)
-    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_byte_codes(fold_case)[raw] * up[: len(raw)], out=sums[1:])
-    return mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
+    return PartHashes(raw, fold_case)(begin, end)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
