@@ -184,6 +184,23 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
     A component is named by its least ``doc_id``; a document linked with nothing is its own.
     """
+    return _grouped(docs, similarity).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
+def one_of_each(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """The documents, with their own columns, but one of each component: that with the least ``doc_id``."""
+    grouped = _grouped(docs, similarity)
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = grouped.groupBy(F.coalesce("component", "row").alias("group")).agg(F.min_by("row", first).alias("_near_row"))
+    kept = materialize(kept.select("_near_row").distinct(), new_work_dir(docs.sparkSession, "near-kept"))
+    joined = docs.join(kept, F.xxhash64("doc_id", "text") == F.col("_near_row"))
+    return joined.dropDuplicates(["_near_row"]).select(docs.columns)
+
+
+def _grouped(docs: DataFrame, similarity: int) -> DataFrame:
+    """``doc_id, row, n, component, component_id`` for every row; the last two are null where a set is empty."""
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select("doc_id", "text")
@@ -221,10 +238,8 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         "class", "least_doc", F.coalesce("component", "class").alias("component")
     )
     names = grouped.groupBy("component").agg(F.min("least_doc").alias("component_id"))
-    named = grouped.join(names, "component").select("class", "component_id")
-    return profiles.join(named, "class", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    named = grouped.join(names, "component").select("class", "component", "component_id")
+    return profiles.join(named, "class", "left").select("doc_id", "row", "n", "component", "component_id")
 
 
 def _shared_keys(keys: DataFrame) -> DataFrame:
