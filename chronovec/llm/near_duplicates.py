@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronovec.llm.components import connected_components
@@ -28,8 +28,9 @@ from chronovec.llm.texts import mix, read_documents, shingle_sets
 from chronovec.session import materialize, new_work_dir, ship_package
 
 SIMILARITY = 75  # percent
-GROUPS = 64
+GROUPS = 256
 LEAF = 64
+FULL = 255  # counts are kept in a byte; this one stands for any number from it on
 FREQUENT_IN_BATCH = 8
 MOST_FREQUENT = 200_000  # shingles put last; any number gives the same links
 _PAIRS = "a long, b long"
@@ -45,7 +46,7 @@ def _profiles(text: Column) -> Column:
             classes.append(int(mix(found + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64)) if len(found) else None)
             sizes.append(len(found))
             filled = np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-            counts.append(np.minimum(filled, 65_535).astype("<u2").tobytes())
+            counts.append(np.minimum(filled, FULL).astype(np.uint8).tobytes())
             heads.append(found[: len(found) // 2 + 1])
         shared, times = np.unique(np.concatenate(heads) if heads else np.zeros(0, np.uint64), return_counts=True)
         frequent = shared[times >= FREQUENT_IN_BATCH].astype(np.int64).tolist()
@@ -65,19 +66,21 @@ def _profiles(text: Column) -> Column:
 def _leading_shingles(text: Column, last_ones, similarity: int) -> Column:
     """The class of a text and the first shingles of its set, of which any similar set has one among its own first."""
 
-    @F.arrow_udf("struct<class: bigint, keys: array<bigint>>")
+    @F.arrow_udf("struct<class: bigint, n: bigint, keys: array<bigint>>")
     def leading(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         late = last_ones.value
         for column in columns:
-            classes, keys = [], []
+            classes, sizes, keys = [], [], []
             for found in shingle_sets(column):
                 classes.append(int(mix(found + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64)) if len(found) else None)
+                sizes.append(len(found))
                 wanted = len(found) - -(-similarity * len(found) // 100) + 1 if len(found) else 0
                 is_late = late[np.minimum(np.searchsorted(late, found), len(late) - 1)] == found
                 first = found[~is_late][:wanted]
                 keys.append(np.concatenate((first, found[is_late][: wanted - len(first)])).astype(np.int64))
             yield pa.StructArray.from_arrays(
-                [pa.array(classes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], names=["class", "keys"]
+                [pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["class", "n", "keys"],
             )
 
     return leading(text)
@@ -85,7 +88,9 @@ def _leading_shingles(text: Column, last_ones, similarity: int) -> Column:
 
 def _may_link(one: np.ndarray, others: np.ndarray, size: np.ndarray, sizes: np.ndarray, similarity: int) -> np.ndarray:
     """Whether sets with these group counts and sizes can be similar enough."""
-    overlap = np.minimum(one, others).sum(axis=-1, dtype=np.int64)
+    lesser = np.minimum(one, others)
+    overlap = lesser.sum(axis=-1, dtype=np.int64)
+    overlap = np.where(lesser.max(axis=-1, initial=0) == FULL, np.minimum(size, sizes), overlap)
     return (100 + similarity) * overlap >= similarity * (size + sizes)
 
 
@@ -142,7 +147,7 @@ def _search(similarity: int):
 def _pairs_of(rows: pa.RecordBatch, similarity: int) -> Iterator[pa.RecordBatch]:
     keys, classes, sizes = (rows[c].to_numpy() for c in ("key", "class", "n"))
     components = rows["component"].to_numpy()
-    points = np.frombuffer(b"".join(rows["counts"].to_pylist()), dtype="<u2").reshape(-1, GROUPS)
+    points = np.frombuffer(b"".join(rows["counts"].to_pylist()), dtype=np.uint8).reshape(-1, GROUPS)
     starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
     lengths = np.diff(np.append(starts, len(keys)))
     small = np.repeat(lengths <= LEAF, lengths)
@@ -215,13 +220,15 @@ def _grouped(docs: DataFrame, similarity: int) -> DataFrame:
     late = frequent.orderBy(F.desc("count"), "key").limit(MOST_FREQUENT).collect()
     late = np.sort(np.array([r.key for r in late] or [0], dtype=np.int64).astype(np.uint64))
     leading = _leading_shingles(F.col("text"), spark.sparkContext.broadcast(late), similarity)
-    keys = docs.select(leading.alias("_")).select("_.class", F.explode("_.keys").alias("key"))
-    shared = _shared_keys(keys)
+    keys = docs.select(leading.alias("_")).select("_.class", "_.n", F.explode("_.keys").alias("key"))
+    shared = _shared_keys(keys, similarity)
     shared = materialize(shared, new_work_dir(spark, "near-shared"))
 
-    ends = shared.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last"))
-    stars = shared.join(ends, "key").select("class", F.explode(F.array("first", "last")).alias("other"))
-    stars = stars.where("class != other").select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
+    end = F.struct("class", "n")
+    ends = shared.groupBy("key").agg(F.min(end).alias("first"), F.max(end).alias("last"))
+    stars = shared.join(ends, "key").select("class", "n", F.explode(F.array("first", "last")).alias("other"))
+    similar = (100 * F.least("n", "other.n") >= similarity * F.greatest("n", "other.n")) & (F.col("class") != F.col("other.class"))
+    stars = stars.where(similar).select(F.least("class", "other.class").alias("a"), F.greatest("class", "other.class").alias("b"))
     stars = materialize(_bounded(stars.distinct(), classes, similarity), new_work_dir(spark, "near-stars"))
     links = materialize(_verified(stars, docs, classes, similarity), new_work_dir(spark, "near-links"))
 
@@ -229,7 +236,7 @@ def _grouped(docs: DataFrame, similarity: int) -> DataFrame:
     points = classes.join(known.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "n", "counts", F.coalesce("component", "class").alias("component")
     )
-    rows = shared.join(points, "class").repartition("key").sortWithinPartitions("key")
+    rows = shared.drop("n").join(points, "class").repartition("key").sortWithinPartitions("key")
     more = rows.select("key", "class", "n", "counts", "component").mapInArrow(_search(similarity), _PAIRS).distinct()
     more = materialize(more.join(stars, ["a", "b"], "left_anti"), new_work_dir(spark, "near-pairs"))
     links = links.unionByName(_verified(more, docs, classes, similarity))
@@ -242,10 +249,14 @@ def _grouped(docs: DataFrame, similarity: int) -> DataFrame:
     return profiles.join(named, "class", "left").select("doc_id", "row", "n", "component", "component_id")
 
 
-def _shared_keys(keys: DataFrame) -> DataFrame:
-    """The rows of ``class, key`` whose key more than one class has, each once."""
+def _shared_keys(keys: DataFrame, similarity: int) -> DataFrame:
+    """The rows of ``class, n, key`` whose key also belongs to another class of similar size, each once."""
     several = keys.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most"))
-    return keys.join(several.where("least != most").select("key"), "key").select("class", "key").distinct()
+    shared = keys.join(several.where("least != most").select("key"), "key").distinct()
+    by_size = Window.partitionBy("key").orderBy("n")
+    before, after = F.lag("n", 1, 0).over(by_size), F.lead("n").over(by_size)
+    near = (100 * before >= similarity * F.col("n")) | F.coalesce(100 * F.col("n") >= similarity * after, F.lit(False))
+    return shared.withColumn("near", near).where("near").drop("near")
 
 
 def _bounded(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
@@ -253,14 +264,13 @@ def _bounded(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame
 
     @F.arrow_udf("boolean")
     def fits(one: pa.Array, other: pa.Array, size: pa.Array, other_size: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(c.to_pylist()), dtype="<u2").reshape(-1, GROUPS) for c in (one, other))
+        a, b = (np.frombuffer(b"".join(c.to_pylist()), dtype=np.uint8).reshape(-1, GROUPS) for c in (one, other))
         return pa.array(_may_link(a, b, size.to_numpy(), other_size.to_numpy(), similarity))
 
     one, other = (
         classes.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("counts").alias(f"counts_{c}")) for c in "ab"
     )
     near = pairs.join(one, "a").join(other, "b")
-    near = near.where(F.col("n_a") * 100 >= F.col("n_b") * similarity).where(F.col("n_b") * 100 >= F.col("n_a") * similarity)
     return near.where(fits("counts_a", "counts_b", "n_a", "n_b")).select("a", "b")
 
 
