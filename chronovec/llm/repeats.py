@@ -119,7 +119,12 @@ def _cut_strings(shared) -> object:
             for first, part, offs, (anchors, owner, begin, end), again in _runs(batch["text"]):
                 cells = anchors >> np.uint64(64 - FILTER_BITS)
                 hit = bits[(cells >> np.uint64(6)).astype(np.int64)] >> (cells & np.uint64(63)) & np.uint64(1)
-                chosen = np.flatnonzero((hit == 1) | again)
+                own_repeats = np.flatnonzero(again)
+                fresh = np.ones(len(own_repeats), dtype=bool)  # runs side by side are removed as one part
+                fresh[1:] = (np.diff(own_repeats) > 1) | (np.diff(owner[own_repeats]) > 0)
+                heads = own_repeats[fresh]
+                end[heads] = end[own_repeats[np.append(fresh[1:], True)[: len(fresh)]]]
+                chosen = np.sort(np.concatenate((np.flatnonzero((hit == 1) & ~again), heads)))
                 data = part.tobytes()
                 strings = [
                     None if repeated else data[a:b]
@@ -188,7 +193,13 @@ def _parts(removed: list[tuple[int, int, int]]) -> pa.RecordBatch:
 
 
 def _later_windows(found: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int]]:
-    """The parts of these strings covered by windows that also occur in one of an earlier place."""
+    """The parts of these strings covered by windows that also occur in one of an earlier place.
+
+    Windows whose hash occurs once are ruled out, and only what the others cover is sorted.
+    """
+    found = _trimmed(found)
+    if not found:
+        return []
     sizes = np.array([len(string) for *_, string in found])
     text = b"\0".join(string for *_, string in found)
     base = np.cumsum(np.append(0, sizes[:-1] + 1))
@@ -214,6 +225,26 @@ def _later_windows(found: list[tuple[int, int, int, bytes]]) -> list[tuple[int,
     return out
 
 
+def _trimmed(found: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int, bytes]]:
+    """The strings cut down to the windows from the first to the last that may occur again, or left out."""
+    raw = np.frombuffer(b"".join(string for *_, string in found), dtype=np.uint8)
+    sizes = np.array([len(string) for *_, string in found])
+    ends = np.cumsum(sizes)
+    hashes = PartHashes(raw).all_of(WIDTH)
+    owner = np.repeat(np.arange(len(found)), sizes)[: len(hashes)]
+    whole = np.flatnonzero(np.arange(len(hashes)) + WIDTH <= ends[owner])
+    _, which, times = np.unique(hashes[whole], return_inverse=True, return_counts=True)
+    again = whole[times[which] > 1]
+    texts, first = np.unique(owner[again], return_index=True)
+    last = np.append(first[1:], len(again)) - 1
+    out = []
+    for text, a, b in zip(texts.tolist(), again[first].tolist(), again[last].tolist(), strict=True):
+        doc_id, begin, row, string = found[text]
+        start = int(ends[text] - sizes[text])
+        out.append((doc_id, begin + a - start, row, string[a - start : b - start + WIDTH]))
+    return out
+
+
 def kept_bytes(text: bytes, parts: np.ndarray) -> tuple[bytes, int]:
     """What remains of a text without some parts (rows of begin and end), and how many stretches were cut out."""
     if not len(parts):
