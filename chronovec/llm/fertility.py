@@ -30,7 +30,7 @@ VOCABULARY = "piece_bpe_32k.model"
 LEAST_WORDS, MOST_REPEATED, WINDOW = 20, 30, 8
 LEAST_ROWS, REACH = 30, 6.0
 SYMBOLS = "#*$%&|<>"
-TEXT_BYTES = 8_000_000
+TEXT_BYTES = 3_000_000
 _FIELDS = {
     "n_words": "bigint",
     "word_chars": "bigint",

@@ -30,7 +30,7 @@ from chronovec.llm.texts import PartHashes, blocks, mix, text_bytes
 END = "\n"  # closes a word where the vocabulary marks word ends
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LONG = 40
-TEXT_BYTES = 8_000_000  # texts worked on at once
+TEXT_BYTES = 3_000_000  # texts worked on at once
 _ARC_BITS = 20
 
 

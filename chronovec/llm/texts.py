@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C13)
 
 
