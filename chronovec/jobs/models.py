@@ -405,13 +405,15 @@ SELECT query_id, rank, token_id, sq_dist FROM r WHERE rank <= 10
 """
 
 
-def similar_post_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ten nearest tokens to each word piece of each probe text, in the best stored target vectors."""
+def similar_post_words(spark: SparkSession, data_dir: str, k: int = 10, vectors: DataFrame | None = None) -> DataFrame:
+    """The ten nearest tokens to each word piece of each probe text, in the best stored target vectors or others."""
     from chronovec.operators.tokens import tokenize_word_pieces
 
     vocab = _t(spark, data_dir, "word_pieces")
-    best = restore_best_embeddings(spark, data_dir)
-    t = best.where(F.col("matrix") == "target").select("token_id", "vector")
+    t = vectors
+    if t is None:
+        best = restore_best_embeddings(spark, data_dir)
+        t = best.where(F.col("matrix") == "target").select("token_id", "vector")
     probes = _t(spark, data_dir, "probe_texts")
     ids = tokenize_word_pieces(probes, vocab, text_col="text", boundary=False)
     special = vocab.where(F.col("is_special")).select(F.col("token_id").alias("_sid"))

@@ -16,6 +16,7 @@ from chronovec.streaming.ingest import (
     ingest_post_token_counts,
     ingest_visit_code_rows,
     ingest_visit_tokens,
+    read_visit_tokens,
 )
 
 def _table_path(data_dir: str, name: str) -> str:
@@ -73,10 +74,9 @@ def stream_visit_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised visit code tokens appended from the feed, repeats dropped."""
     store = new_work_dir(spark, "visit-token-stream")
     ingest_visit_tokens(spark, _table_path(data_dir, "visit_codes"), store)
-    path = f"{store}/tokens"
-    if not path_exists(spark, path):
+    if not path_exists(spark, f"{store}/tokens"):
         return spark.createDataFrame([], "entity_id string, record_id bigint, pos int, time double, label bigint, token string")
-    return spark.read.parquet(path).drop("batch")
+    return read_visit_tokens(spark, store)
 
 
 STREAM_VISIT_TOKENS_SQL = """
@@ -85,6 +85,8 @@ SELECT patient_key AS entity_id, visit_id AS record_id, seq AS pos,
        CAST(date_sub('second', TIMESTAMP '2015-01-01 00:00:00', visit_time) AS DOUBLE) / 86400.0 AS time,
        outcome AS label, lower(trim(code)) AS token
 FROM r WHERE code IS NOT NULL AND trim(code) <> ''
+QUALIFY row_number() OVER (PARTITION BY visit_id, seq ORDER BY recorded_at, patient_key, lower(trim(code)),
+                           outcome NULLS FIRST, visit_time) = 1
 """
 
 

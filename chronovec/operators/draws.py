@@ -54,13 +54,21 @@ def validate_draws(draws: DataFrame, vocab: DataFrame, length: int = 11) -> Data
 def decode_draws(draws: DataFrame, vocab: DataFrame) -> DataFrame:
     """``example_id, target_token, context_tokens``; ids missing from the vocabulary decode to null.
 
-    The vocabulary travels as one map value computed once (a scalar subquery), so the lookup needs no shuffle.
+    The vocabulary travels as one array value in id order (a scalar subquery), so a lookup is an index and needs no
+    shuffle.
     """
-    vmap = vocab.agg(F.map_from_entries(F.collect_list(F.struct("token_id", "token"))).alias("m")).scalar()
-    return draws.withColumn("_vocab", vmap).select(
+    last = vocab.agg(F.max("token_id")).first()[0] or 0
+    every = draws.sparkSession.range(last + 1).withColumnRenamed("id", "token_id").join(vocab, "token_id", "left")
+    entries = F.array_sort(F.collect_list(F.struct("token_id", "token")))
+    names = every.agg(F.transform(entries, lambda e: e["token"]).alias("names")).scalar()
+
+    def name(token_id: Column) -> Column:
+        return F.when(token_id.between(0, last), F.get(F.col("_vocab"), token_id.cast("int")))
+
+    return draws.withColumn("_vocab", names).select(
         "example_id",
-        F.element_at(F.col("_vocab"), F.col("target")).alias("target_token"),
-        F.when(F.col("context").isNotNull(), F.transform("context", lambda c: F.element_at(F.col("_vocab"), c))).alias(
+        name(F.col("target")).alias("target_token"),
+        F.when(F.col("context").isNotNull(), F.transform("context", name)).alias(
             "context_tokens"
         ),
     )

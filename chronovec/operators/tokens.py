@@ -14,23 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronovec.functions.text import words
-from chronovec.session import ship_package
+from chronovec.session import materialize, new_work_dir, ship_package
 
 # Special tokens in id order, as word-piece vocabularies lay them out.
 SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"]
 
-# The largest vocabulary copied to every executor; a vocabulary is a model-sized table, not a data-sized one.
+# The largest vocabulary that word lookups copy to every executor; beyond it words are joined with the vocabulary.
 MAX_SHIPPED_VOCAB = 5_000_000
 
 # The largest per-token counts table that is broadcast to the token rows (ids and counts are two longs per row).
 MAX_BROADCAST_COUNTS = 2_000_000
 
 
-def vocabulary_dict(vocab: DataFrame, max_entries: int = MAX_SHIPPED_VOCAB) -> dict[str, int]:
-    """The vocabulary as a token-to-id dict on the Spark driver, after checking its size."""
-    n = vocab.count()
-    if n > max_entries:
-        raise ValueError(f"vocabulary of {n} entries exceeds the shipped limit of {max_entries}")
+def vocabulary_dict(vocab: DataFrame) -> dict[str, int]:
+    """The vocabulary as a token-to-id dict on the Spark driver; it is as large as the model that uses it."""
     return {r["token"]: int(r["token_id"]) for r in vocab.select("token", "token_id").collect()}
 
 
@@ -89,11 +86,6 @@ def tokenize_word_pieces(
     return records.withColumn(out_col, encode(F.col(text_col)))
 
 
-def _vocab_map(vocab: DataFrame) -> DataFrame:
-    """One row holding the vocabulary as a token-to-id map, built on the executors."""
-    return vocab.agg(F.map_from_entries(F.collect_list(F.struct("token", "token_id"))).alias("_vocab"))
-
-
 def tokenize_words(
     records: DataFrame,
     vocab: DataFrame,
@@ -103,21 +95,43 @@ def tokenize_words(
     unk_id: int = 1,
     cls_id: int = 2,
     sep_id: int = 3,
-    max_entries: int = MAX_SHIPPED_VOCAB,
+    max_shipped: int = MAX_SHIPPED_VOCAB,
 ) -> DataFrame:
-    """Word mode, entirely in the JVM: lower-cased letter and digit runs looked up in the vocabulary.
+    """Word mode: lower-cased letter and digit runs looked up in the vocabulary; others map to ``unk_id``.
 
-    The vocabulary travels as one map value computed once by a scalar subquery (its size is checked first), so the
-    lookup needs no shuffle of the records. Words not in the vocabulary map to ``unk_id``.
+    Up to ``max_shipped`` entries the vocabulary is broadcast as a hash table and records stay where they are. A larger
+    one is joined on the word. Both give the same ids.
     """
-    n = vocab.count()
-    if n > max_entries:
-        raise ValueError(f"vocabulary of {n} entries exceeds the broadcast limit of {max_entries}")
-    vmap = _vocab_map(vocab).scalar()
-    ids = F.transform(words(F.col(text_col)), lambda w: F.coalesce(F.element_at(F.col("_vocab"), w), F.lit(unk_id).cast("bigint")))
+    look_up = _ids_by_hash if vocab.count() <= max_shipped else _ids_by_join
+    found = look_up(records.withColumn("_words", words(F.col(text_col))), vocab, unk_id)
+    ids = F.col("_ids")
     if boundary:
         ids = F.concat(F.array(F.lit(cls_id).cast("bigint")), ids, F.array(F.lit(sep_id).cast("bigint")))
-    return records.withColumn("_vocab", vmap).withColumn(out_col, F.when(F.col(text_col).isNotNull(), ids)).drop("_vocab")
+    return found.withColumn(out_col, F.when(F.col(text_col).isNotNull(), ids)).drop("_words", "_ids")
+
+
+def _ids_by_hash(records: DataFrame, vocab: DataFrame, unk_id: int) -> DataFrame:
+    ship_package(records.sparkSession)
+    shared = records.sparkSession.sparkContext.broadcast(vocabulary_dict(vocab))
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        get = shared.value.get
+        for found in batches:
+            yield found.map(lambda row: None if row is None else [get(word, unk_id) for word in row])
+
+    return records.withColumn("_ids", look_up("_words"))
+
+
+def _ids_by_join(records: DataFrame, vocab: DataFrame, unk_id: int) -> DataFrame:
+    # Written first, so that the row numbers are the same wherever they are read.
+    numbered = records.withColumn("_row", F.monotonically_increasing_id())
+    numbered = materialize(numbered, new_work_dir(records.sparkSession, "words"))
+    flat = numbered.select("_row", F.posexplode("_words").alias("_at", "_word"))
+    ids = lookup_token_ids(flat, vocab, "_word", unk_id)
+    rows = ids.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("_at", "token_id"))).alias("_found"))
+    joined = numbered.join(rows, "_row", "left")
+    return joined.withColumn("_ids", F.coalesce(F.col("_found.token_id"), F.array().cast("array<bigint>"))).drop("_row", "_found")
 
 
 def explode_tokens(

@@ -3,12 +3,13 @@
 Each offered checkpoint carries its step and metric value. A better one (strictly lower for ``min``, strictly
 higher otherwise; so ties keep the earlier step) is written to ``<path>/step=<n>`` and the superseded folder, which
 this store wrote itself, is removed. Offering the same step again changes nothing. The kept steps are recorded
-in ``<path>/history``.
+in ``<path>/history``, from which a store that is opened again knows its best step.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronovec.session import path_exists, remove_path
 
@@ -20,6 +21,10 @@ class CheckpointStore:
         self.mode = mode
         self.best_step: int | None = None
         self.best_value: float | None = None
+        if path_exists(spark, f"{self.path}/history"):
+            kept = spark.read.parquet(f"{self.path}/history")
+            best = kept.orderBy("value" if mode == "min" else F.desc("value"), "step").first()
+            self.best_step, self.best_value = best["step"], best["value"]
 
     def _better(self, value: float) -> bool:
         if self.best_value is None:

@@ -29,16 +29,13 @@ def checkpoint_layers(checkpoints: DataFrame, run_id: str, step: int) -> DataFra
     return rows.select("layer", "unit", widen("weights").alias("weights"), F.col("bias").cast("double").alias("bias"))
 
 
-def layers_to_numpy(layers: DataFrame, max_values: int = 50_000_000) -> list[tuple]:
+def layers_to_numpy(layers: DataFrame) -> list[tuple]:
     """The classifier's dense layers as ``[(W, b), ...]`` NumPy pairs on the driver, in layer order.
 
-    Layers are model-sized (hidden size squared at most), never data-sized; the size is checked before the collect.
+    Layers are model-sized (hidden size squared at most), never data-sized.
     """
     import numpy as np
 
-    stats = layers.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("weights")).alias("v")).first()
-    if stats["v"] is not None and stats["v"] > max_values:
-        raise ValueError(f"classifier of {stats['v']} weights exceeds the driver limit of {max_values}")
     rows = layers.orderBy("layer", "unit").collect()
     out: dict[int, list] = {}
     for r in rows:

@@ -100,7 +100,10 @@ def ingest_visit_code_rows(spark: SparkSession, source: str, store: str) -> None
 
 
 def ingest_visit_tokens(spark: SparkSession, source: str, store: str) -> None:
-    """Append normalised code tokens of the feed to the token table, one folder per micro-batch."""
+    """Append normalised code tokens of the feed to the token table, one folder per micro-batch.
+
+    A batch that is run again replaces its folder. :func:`read_visit_tokens` settles rows that claim one place.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(
@@ -110,12 +113,20 @@ def ingest_visit_tokens(spark: SparkSession, source: str, store: str) -> None:
             days_since(F.lit(VISIT_ORIGIN).cast("timestamp_ntz"), F.col("visit_time")).alias("time"),
             F.col("outcome").alias("label"),
             "token",
+            F.col("recorded_at").alias("arrived"),
         )
         out.write.mode("overwrite").parquet(f"{store}/tokens/batch={batch_id}")
 
     run_available(_deduplicated_visits(spark, source), f"{store}/checkpoint", handle)
 
 
+def read_visit_tokens(spark: SparkSession, store: str) -> DataFrame:
+    """The appended tokens, one for each place in a visit: the first to arrive, ties by patient, token and label."""
+    first = F.min(F.struct("arrived", "entity_id", "token", "label", "time")).alias("first")
+    rows = spark.read.parquet(f"{store}/tokens").groupBy("record_id", "pos").agg(first)
+    return rows.select("first.entity_id", "record_id", "pos", "first.time", "first.label", "first.token")
+
+
 def ingest_post_token_counts(spark: SparkSession, source: str, vocab: DataFrame, store: str) -> None:
     """Running word-piece counts over the post stream; each batch rewrites the complete, vocabulary-sized counts."""
     from chronovec.functions.text import clean_text
