@@ -8,9 +8,9 @@ all over don't bring everything together.
 Among classes that share such a shingle, pairs are found with an R-tree of count vectors: shingles are hashed into
 ``GROUPS`` groups, and the sum over groups of the smaller count bounds the overlap of two sets, as it bounds that of a set
 with any set in a tree node. What survives is verified on the whole sets. This happens twice: first each shingle's
-classes are compared with two of them only, which links most copies of one original; then all pairs that aren't
-connected yet are searched. So a large group of near copies isn't written out as all its pairs, and no link between
-components is lost.
+classes are compared with a few of them only, the likely original of many copies and some picked by hash; then all pairs
+that aren't connected yet are searched. So a large group of near copies isn't written out as all its pairs, and no link
+between components is lost.
 
 Defined cases: a text of one to four words has one shingle, its whole sequence; a null text or one without words has an
 empty set and is linked with nothing; repeated rows are linked; an empty table gives an empty result.
@@ -32,6 +32,7 @@ GROUPS = 256
 LEAF = 64
 FULL = 255  # counts are kept in a byte; this one stands for any number from it on
 FREQUENT_IN_BATCH = 8
+CHANCE_HUBS = 4  # any number gives the same links
 MOST_FREQUENT = 200_000  # shingles put last; any number gives the same links
 _PAIRS = "a long, b long"
 
@@ -220,13 +221,18 @@ def _grouped(docs: DataFrame, similarity: int) -> DataFrame:
     late = frequent.orderBy(F.desc("count"), "key").limit(MOST_FREQUENT).collect()
     late = np.sort(np.array([r.key for r in late] or [0], dtype=np.int64).astype(np.uint64))
     leading = _leading_shingles(F.col("text"), spark.sparkContext.broadcast(late), similarity)
-    keys = docs.select(leading.alias("_")).select("_.class", "_.n", F.explode("_.keys").alias("key"))
-    shared = _shared_keys(keys, similarity)
+    keys = materialize(docs.select(leading.alias("_")).select("_.*"), new_work_dir(spark, "near-keys"))
+    shared = _shared_keys(keys.select("class", "n", F.explode("keys").alias("key")), similarity)
     shared = materialize(shared, new_work_dir(spark, "near-shared"))
 
+    # An original's shingles are in most of its copies, those of an edited copy in fewer: so the middle of a group shows.
+    popular = shared.groupBy("class").agg(F.avg(F.log("classes")).alias("popularity"))
     end = F.struct("class", "n")
-    ends = shared.groupBy("key").agg(F.min(end).alias("first"), F.max(end).alias("last"))
-    stars = shared.join(ends, "key").select("class", "n", F.explode(F.array("first", "last")).alias("other"))
+    hubs = [F.min_by(end, F.xxhash64(F.lit(i), "class")) for i in range(CHANCE_HUBS)]
+    hubs = shared.join(popular, "class").groupBy("key").agg(
+        F.array_distinct(F.array(F.max_by(end, F.struct("popularity", "class")), *hubs)).alias("hubs")
+    )
+    stars = shared.join(hubs, "key").select("class", "n", F.explode("hubs").alias("other"))
     similar = (100 * F.least("n", "other.n") >= similarity * F.greatest("n", "other.n")) & (F.col("class") != F.col("other.class"))
     stars = stars.where(similar).select(F.least("class", "other.class").alias("a"), F.greatest("class", "other.class").alias("b"))
     stars = materialize(_bounded(stars.distinct(), classes, similarity), new_work_dir(spark, "near-stars"))
@@ -236,7 +242,7 @@ def _grouped(docs: DataFrame, similarity: int) -> DataFrame:
     points = classes.join(known.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "n", "counts", F.coalesce("component", "class").alias("component")
     )
-    rows = shared.drop("n").join(points, "class").repartition("key").sortWithinPartitions("key")
+    rows = shared.select("class", "key").join(points, "class").repartition("key").sortWithinPartitions("key")
     more = rows.select("key", "class", "n", "counts", "component").mapInArrow(_search(similarity), _PAIRS).distinct()
     more = materialize(more.join(stars, ["a", "b"], "left_anti"), new_work_dir(spark, "near-pairs"))
     links = links.unionByName(_verified(more, docs, classes, similarity))
@@ -250,13 +256,17 @@ def _grouped(docs: DataFrame, similarity: int) -> DataFrame:
 
 
 def _shared_keys(keys: DataFrame, similarity: int) -> DataFrame:
-    """The rows of ``class, n, key`` whose key also belongs to another class of similar size, each once."""
+    """The rows of ``class, n, key`` whose key also belongs to another class of similar size, each once.
+
+    ``classes`` is the number of classes with the key.
+    """
     several = keys.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most"))
     shared = keys.join(several.where("least != most").select("key"), "key").distinct()
     by_size = Window.partitionBy("key").orderBy("n")
     before, after = F.lag("n", 1, 0).over(by_size), F.lead("n").over(by_size)
     near = (100 * before >= similarity * F.col("n")) | F.coalesce(100 * F.col("n") >= similarity * after, F.lit(False))
-    return shared.withColumn("near", near).where("near").drop("near")
+    counted = shared.withColumn("near", near).withColumn("classes", F.count(F.lit(1)).over(Window.partitionBy("key")))
+    return counted.where("near").drop("near")
 
 
 def _bounded(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
