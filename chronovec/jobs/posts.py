@@ -8,6 +8,8 @@ SQL sits beside it as a constant named after what it computes; the tests compare
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from chronovec.sources.splits import concat_splits, read_split
 from chronovec.sources.tables import read_table
 
 
+log = logging.getLogger(__name__)
+
+
 def raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_src.by_position(read_table(spark, data_dir, "raw_posts"))
 
@@ -121,10 +126,14 @@ SELECT ids AS record_id, label AS raw_label, CASE WHEN label = 4 THEN 1 ELSE lab
 
 def parse_post_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed wall-clock time per row and whether it parsed; the number of failures is logged."""
+    log.warning("%d posts have a date that can't be parsed", unparseable_dates(spark, data_dir))
+    return _parsed_times(spark, data_dir)
+
+
+def _parsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_posts(spark, data_dir)
     out = raw.select(F.col("ids").alias("record_id"), "date", parse_event_time(F.col("date")).alias("ts"))
-    out = out.withColumn("ok", F.col("ts").isNotNull())
-    return out
+    return out.withColumn("ok", F.col("ts").isNotNull())
 
 
 PARSE_POST_TIME_SQL = r"""
@@ -139,12 +148,12 @@ SELECT ids AS record_id, date, ts, ts IS NOT NULL AS ok FROM (
 
 def unparseable_dates(spark: SparkSession, data_dir: str) -> int:
     """The count of export rows whose date does not parse."""
-    return parse_post_time(spark, data_dir).where(~F.col("ok")).count()
+    return _parsed_times(spark, data_dir).where(~F.col("ok")).count()
 
 
 def elapsed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fractional days since the earliest valid post, per row with a valid date."""
-    parsed = parse_post_time(spark, data_dir).where(F.col("ok"))
+    parsed = _parsed_times(spark, data_dir).where(F.col("ok"))
     t0 = parsed.agg(F.min("ts")).scalar()
     return parsed.select("record_id", "ts", (F.timestamp_diff("SECOND", t0, F.col("ts")).cast("double") / 86400.0).alias("time"))
 

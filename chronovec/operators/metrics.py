@@ -73,3 +73,15 @@ def best_rows(history: DataFrame, group_cols: list[str], value_col: str = "value
         F.col("_b._step").alias(step_col),
         F.col("_b._value").alias(value_col),
     )
+
+
+class PlateauRate:
+    """A learning rate that is multiplied by ``factor`` once more than ``patience`` evaluations in a row bring no gain."""
+
+    def __init__(self, rate: float, factor: float = 0.1, patience: int = 1):
+        self.rate, self.factor, self.patience, self.bad = rate, factor, patience, 0
+
+    def record(self, gained: bool) -> None:
+        self.bad = 0 if gained else self.bad + 1
+        if self.bad > self.patience:
+            self.rate, self.bad = self.rate * self.factor, 0

@@ -18,6 +18,7 @@ from chronovec.session import ship_package
 
 # The largest vector table (in bytes of doubles) that joins copy to every executor.
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+PARTIALS_PER_ROW = 128  # partial sums that meet in one row
 
 
 def dot(a, b) -> Column:
@@ -100,8 +101,8 @@ def sum_vectors_dense(df: DataFrame, key_cols: list[str], vec_col: str, out_col:
     """Element-wise sum of ``vec_col`` (each row scaled by ``weight_col`` when given) per key, for wide vectors.
 
     Each partition first adds its own rows per key with NumPy, so at most one partial vector per key and partition
-    leaves the task; the partials are then gathered per key (a list bounded by the number of partitions, however
-    frequent the key) and added. Nothing is flattened to one row per dimension, and a row's weight is applied once
+    leaves the task. The partials of ``PARTIALS_PER_ROW`` neighbouring partitions are added first, then their sums, so no
+    row ever gathers the partials of all tasks. Nothing is flattened to one row per dimension, and a row's weight is applied once
     per row inside the task.
     """
     out_col = out_col or vec_col
@@ -143,10 +144,13 @@ def sum_vectors_dense(df: DataFrame, key_cols: list[str], vec_col: str, out_col:
             yield out
 
     parts = src.mapInPandas(partial, schema)
-    gathered = parts.groupBy(*key_cols).agg(F.collect_list(vec_col).alias("_parts"))
+    parts = parts.withColumn("_group", F.floor(F.spark_partition_id() / PARTIALS_PER_ROW))
     zeros = F.transform(F.element_at("_parts", 1), lambda _: F.lit(0.0))
     total = F.aggregate("_parts", zeros, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
-    return gathered.select(*key_cols, total.alias(out_col))
+    for keys in ([*key_cols, "_group"], key_cols):
+        gathered = parts.groupBy(*keys).agg(F.collect_list(vec_col).alias("_parts"))
+        parts = gathered.select(*keys, total.alias(vec_col))
+    return parts.withColumnRenamed(vec_col, out_col)
 
 
 def _exact_topk(queries: np.ndarray, qids: np.ndarray, base: np.ndarray, bids: np.ndarray, k: int):

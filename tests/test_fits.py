@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chronovec.operators import sampling as smp
 from chronovec.operators.classifier import (
+    fit_classifier,
     gradient_step_figures,
     init_layers,
     sequence_bags,
@@ -17,6 +18,7 @@ from chronovec.operators.classifier import (
 )
 from chronovec.operators.skipgram import fit_skipgram
 from chronovec.operators.tokens import inverse_frequency
+from chronovec.operators.vectors import sum_vectors_dense
 
 
 def _planted_tokens(spark, entities=400, records=4, seed=0):
@@ -140,3 +142,39 @@ def test_broadcast_table_refuses_unknown_tokens(spark):
     with pytest.raises(Exception, match="token id without a vector"):
         sequence_gradient_figures(sdf, table, init_layers(2, 2), False)
     assert vector_table(vdf, limit=8) is None
+
+
+def test_rate_falls_while_nothing_is_gained(spark):
+    tokens = _planted_tokens(spark).cache()
+    ids = spark.range(40).select(F.col("id").alias("token_id"))
+
+    def batch(step):
+        return smp.skipgram_examples(tokens, 40, 1, 0.25, 4, f"3.{step}")
+
+    fit = fit_skipgram(spark, ids, batch, batch("val"), dim=4, steps=3, lr=1e4, std=0.1, patience=5, seed=3,
+                       run_id="too-fast", decay=0.1, decay_patience=0)
+    assert [f["lr"] for f in fit.figures] == pytest.approx([1e4, 1e3, 1e2])
+    assert fit.best_step == 0
+    logged = {(r["split"], r["metric"]) for r in fit.history.collect()}
+    assert logged == {(s, m) for s in ("train", "val") for m in ("loss", "accuracy")}
+
+
+def test_classifier_learns_planted_labels(spark):
+    rng = np.random.default_rng(5)
+    vectors = spark.createDataFrame([(t, [float(t % 2), 1.0 - t % 2, *rng.normal(size=2).tolist()]) for t in range(20)],
+                                    "token_id bigint, vector array<double>")
+    rows = []
+    for r in range(120):
+        ids = (rng.integers(0, 10, size=4) * 2 + r % 2).tolist()
+        rows.append((f"e{r}", r, ids, 4, r % 2))
+    seqs = spark.createDataFrame(rows, "entity_id string, record_id bigint, token_ids array<bigint>, length int, label bigint")
+    _, _, history, best = fit_classifier(spark, seqs.where("record_id < 80"), seqs.where("record_id >= 80"), vectors,
+                                         hidden=8, steps=8, lr=0.3, momentum=0.9, patience=8, seed=5)
+    found = {(step, split, metric): value for _, _, _, step, split, metric, value, _ in history}
+    assert best > 0 and found[best, "val", "auroc"] > 0.9 and found[best, "train", "auroc"] > 0.5
+
+
+def test_dense_sums_over_many_partitions(spark):
+    rows = spark.range(3000).select((F.col("id") % 3).alias("k"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("v"))
+    found = {r["k"]: r["v"] for r in sum_vectors_dense(rows.repartition(300), ["k"], "v").collect()}
+    assert found == {k: [float(sum(range(k, 3000, 3))), 1000.0] for k in range(3)}
