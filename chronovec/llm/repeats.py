@@ -235,6 +235,8 @@ def _trimmed(found: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, i
     whole = np.flatnonzero(np.arange(len(hashes)) + WIDTH <= ends[owner])
     _, which, times = np.unique(hashes[whole], return_inverse=True, return_counts=True)
     again = whole[times[which] > 1]
+    if not len(again):
+        return []
     texts, first = np.unique(owner[again], return_index=True)
     last = np.append(first[1:], len(again)) - 1
     out = []

@@ -95,6 +95,14 @@ def test_repeats_are_cut_where_a_string_starts_earlier(docs, rows):
     assert repeats.without_repeats(docs).columns == docs.columns
 
 
+def test_a_shared_part_shorter_than_a_window_stays(spark):
+    pick = random.Random(5)
+    shared, letters = "".join(pick.choices("abcdefgh ", k=80)), "abcdefgh "
+    texts = ["".join(pick.choices(letters, k=200)) + shared + "".join(pick.choices(letters, k=200)) for _ in range(6)]
+    found = repeats.describe_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r.doc_id, r.n_bytes, r.n_removed) for r in found.collect()} == {(i, 480, 0) for i in range(6)}
+
+
 @needs_tokenizers
 def test_tokens_equal_those_of_the_tokenizer_library(docs, rows):
     from tokenizers import Tokenizer
