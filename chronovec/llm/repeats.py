@@ -195,11 +195,13 @@ def _parts(removed: list[tuple[int, int, int]]) -> pa.RecordBatch:
 def _later_windows(found: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int]]:
     """The parts of these strings covered by windows that also occur in one of an earlier place.
 
-    Windows whose hash occurs once are ruled out, and only what the others cover is sorted.
+    Windows whose hash occurs once are ruled out. Of strings that are equal without them, the later ones are removed
+    whole, and only what the others cover is sorted.
     """
-    found = _trimmed(found)
+    out, found = _settled(_trimmed(found))
+    found = _trimmed(found) if out else found
     if not found:
-        return []
+        return out
     sizes = np.array([len(string) for *_, string in found])
     text = b"\0".join(string for *_, string in found)
     base = np.cumsum(np.append(0, sizes[:-1] + 1))
@@ -216,7 +218,6 @@ def _later_windows(found: list[tuple[int, int, int, bytes]]) -> list[tuple[int,
     later = np.zeros(len(order), dtype=bool)
     later[order] = (ids[owner[order]] != ids[owner[least]]) | (where[order] != where[least])
     edges = np.diff(np.concatenate(([0], later.astype(np.int8), [0])))
-    out = []
     for a, b in zip(np.flatnonzero(edges == 1).tolist(), np.flatnonzero(edges == -1).tolist(), strict=True):
         for string in range(owner[a], owner[b - 1] + 1):  # a stretch may go on in the next string
             first = within[a] if string == owner[a] else 0
@@ -225,6 +226,15 @@ def _later_windows(found: list[tuple[int, int, int, bytes]]) -> list[tuple[int,
     return out
 
 
+def _settled(found: list[tuple[int, int, int, bytes]]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int, bytes]]]:
+    """The parts of strings that equal one of an earlier place, and the other strings."""
+    earliest: dict[bytes, tuple[int, int]] = {}
+    for doc_id, begin, _, string in found:
+        earliest[string] = min(earliest.get(string, (doc_id, begin)), (doc_id, begin))
+    later = [(row, begin, begin + len(string)) for doc_id, begin, row, string in found if (doc_id, begin) != earliest[string]]
+    return later, [one for one in found if one[:2] == earliest[one[3]]]
+
+
 def _trimmed(found: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int, bytes]]:
     """The strings cut down to the windows from the first to the last that may occur again, or left out."""
     raw = np.frombuffer(b"".join(string for *_, string in found), dtype=np.uint8)
