@@ -194,8 +194,7 @@ def upsert_post_records(spark: SparkSession, data_dir: str) -> DataFrame:
     from chronovec.plans.records import merge_records
 
     path = new_work_dir(spark, "post-records")
-    recs = post_records(spark, data_dir).drop("ts")
-    return merge_records(spark, recs, path)
+    return merge_records(spark, post_records(spark, data_dir), path)
 
 
 UPSERT_POST_RECORDS_SQL = f"""

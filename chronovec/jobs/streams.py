@@ -7,15 +7,16 @@ once over everything that has arrived and return the resulting table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chronovec.plans.records import read_merged
 from chronovec.session import new_work_dir, path_exists
 from chronovec.streaming.ingest import (
+    POST_ORIGIN,
     ingest_post_records,
     ingest_post_token_counts,
     ingest_visit_code_rows,
     ingest_visit_tokens,
+    read_visit_code_counts,
     read_visit_tokens,
 )
 
@@ -27,7 +28,7 @@ def stream_post_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts ingested as a stream into the records table keyed by author and post id."""
     store = new_work_dir(spark, "post-record-stream")
     ingest_post_records(spark, _table_path(data_dir, "raw_posts"), store)
-    return read_merged(spark, f"{store}/table")
+    return read_merged(spark, f"{store}/table", POST_ORIGIN)
 
 
 STREAM_POST_RECORDS_SQL = r"""
@@ -52,13 +53,7 @@ def stream_visit_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running occurrence counts per normalised code over the visit feed."""
     store = new_work_dir(spark, "visit-count-stream")
     ingest_visit_code_rows(spark, _table_path(data_dir, "visit_codes"), store)
-    rows = spark.read.parquet(f"{store}/rows")
-    return rows.groupBy("code").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.countDistinct("visit_id").alias("n_visits"),
-        F.min("visit_time").alias("first_seen"),
-        F.max("recorded_at").alias("last_recorded"),
-    )
+    return read_visit_code_counts(spark, store)
 
 
 STREAM_VISIT_CODE_COUNTS_SQL = """

@@ -1,101 +1,52 @@
-"""An idempotent, order-independent upsert of post rows into a records table keyed by author and post id.
+"""A store of post rows that merges them into one record per author and post id.
 
-The store keeps two Parquet tables partitioned by a hash bucket of the key: ``rows`` holds the distinct
-contributing rows, ``records`` one merged row per key. Merging a batch rewrites only the buckets it touches
-(dynamic partition overwrite): the bucket's stored rows and the batch's rows are unioned as sets, so merging the
-same rows again, or the input in any batches and any order, always yields the same table. A record is built from
-its rows alone: the earliest row by ``(time, label, text)`` gives the label, texts are joined with one space in
-that order, and ``n_rows`` counts the distinct rows.
+Each batch of rows is one folder under ``<path>/rows``, and adding a batch never touches another one's folder. A batch that
+is added again under its name replaces itself, so a run that broke off is mended by repeating its last batch. Records are
+merged when they are read: from the distinct rows of all batches, whatever the batches and their order. The earliest row by
+``(ts, label, text)`` gives the label, texts are joined with one space in that order, and ``n_rows`` counts the distinct
+rows. Rows keep their wall-clock time; days are counted on reading, from a fixed origin or the earliest row of the store.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronovec.session import new_work_dir, path_exists, remove_path
+from chronovec.functions.text import days_since
 
-ROW_COLUMNS = ["entity_id", "record_id", "time", "label", "text"]
+ROW_COLUMNS = ["entity_id", "record_id", "ts", "label", "text"]
 KEY = ["entity_id", "record_id"]
 
 
-def bucket_of(buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(buckets)).cast("int")
+def add_batch(rows: DataFrame, path: str, batch: str | int) -> None:
+    """Store a batch of rows (``entity_id, record_id, ts, label, text``) under its name."""
+    rows.select(*ROW_COLUMNS).write.mode("overwrite").parquet(f"{path}/rows/batch={batch}")
 
 
 def records_from_rows(rows: DataFrame) -> DataFrame:
-    """One merged record per key from its distinct rows."""
-    order = F.struct(F.col("time"), F.col("label"), F.col("text"))
-    grouped = rows.groupBy(*KEY, "bucket").agg(
-        F.sort_array(F.collect_list(F.struct(order.alias("o"), F.col("label"), F.col("text")))).alias("_rows"),
-        F.min("time").alias("time"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
+    """One merged record per key, with the time of its earliest row."""
+    ordered = F.sort_array(F.collect_list(F.struct("ts", "label", "text")))
+    grouped = rows.select(*ROW_COLUMNS).distinct().groupBy(*KEY).agg(ordered.alias("_rows"))
+    first = F.element_at("_rows", 1)
     return grouped.select(
         *KEY,
-        "time",
-        F.element_at("_rows", 1)["label"].alias("label"),
+        first["ts"].alias("ts"),
+        first["label"].alias("label"),
         F.array_join(F.transform("_rows", lambda r: r["text"]), " ").alias("text"),
-        "n_rows",
-        "bucket",
+        F.size("_rows").cast("long").alias("n_rows"),
     )
 
 
-def touched_buckets(spark: SparkSession, path: str) -> list[int]:
-    """Bucket numbers present in a table partitioned by ``bucket``, read from its folder names (no scan)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("bucket="))
-
-
-def by_bucket(df: DataFrame) -> DataFrame:
-    """Hash-distribute rows by their bucket, so each task writes whole buckets (one file per bucket) and later
-    de-duplication and grouping on finer keys that include the bucket need no further exchange."""
-    return df.repartition("bucket")
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, path: str, buckets: int = 64) -> None:
-    """Merge one batch of rows (``entity_id, record_id, time, label, text``) into the store at ``path``.
-
-    The batch is bucketed and written once to a staging folder; the buckets it touched are read from the staged
-    folder names, so the input is evaluated a single time. Only those buckets of the stored rows are read back.
-    """
-    new_rows = by_bucket(batch.select(*ROW_COLUMNS).withColumn("bucket", bucket_of(buckets)))
-    new_rows = new_rows.dropDuplicates([*ROW_COLUMNS, "bucket"])
-    incoming = new_work_dir(spark, "records-incoming")
-    new_rows.write.mode("overwrite").partitionBy("bucket").parquet(incoming)
-    touched = touched_buckets(spark, incoming)
-    if not touched:
-        remove_path(spark, incoming)
-        return
-    rows_path, records_path = f"{path}/rows", f"{path}/records"
-    stage = incoming
-    if path_exists(spark, rows_path):
-        # The stored rows cannot be rewritten by a job that reads them, so the union is staged first.
-        merged = spark.read.parquet(incoming).select(*ROW_COLUMNS, "bucket")
-        old = spark.read.parquet(rows_path).where(F.col("bucket").isin(touched)).select(*ROW_COLUMNS, "bucket")
-        merged = by_bucket(old.unionByName(merged)).dropDuplicates([*ROW_COLUMNS, "bucket"])
-        stage = new_work_dir(spark, "records-stage")
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
-    staged = spark.read.parquet(stage)
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    staged.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(rows_path)
-    records = records_from_rows(by_bucket(staged))
-    records.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(records_path)
-    if stage != incoming:
-        remove_path(spark, stage)
-    remove_path(spark, incoming)
-
-
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/records").select(*KEY, "time", "label", "text", "n_rows")
+def read_merged(spark: SparkSession, path: str, origin: str | None = None) -> DataFrame:
+    """The merged records; ``time`` is in days since ``origin``, or else since the earliest row of the store."""
+    rows = spark.read.parquet(f"{path}/rows")
+    start = F.lit(origin).cast("timestamp_ntz") if origin else rows.agg(F.min("ts")).scalar()
+    return records_from_rows(rows).select(*KEY, days_since(start, F.col("ts")).alias("time"), "label", "text", "n_rows")
 
 
-def merge_records(spark: SparkSession, rows: DataFrame, path: str, buckets: int = 64) -> DataFrame:
-    """Merge ``rows`` into the store at ``path`` and return the merged records table."""
-    merge_batch(spark, rows, path, buckets)
+def merge_records(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Add ``rows`` to the store at ``path`` as a batch of their own and return the merged records table."""
+    add_batch(rows, path, uuid.uuid4().hex)
     return read_merged(spark, path)

@@ -3,38 +3,79 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chronovec.jobs import posts, streams
 from chronovec.plans.records import merge_records, read_merged
 from chronovec.session import new_work_dir
+from chronovec.sources.visits import VISIT_SCHEMA
+from chronovec.streaming import ingest
+
+
+def _sorted(df):
+    return sorted(map(tuple, df.collect()))
 
 
 def test_upsert_is_idempotent_and_order_free(spark, small_dir):
-    recs = posts.post_records(spark, small_dir).drop("ts")
+    recs = posts.post_records(spark, small_dir)
     once = new_work_dir(spark, "upsert-once")
     merge_records(spark, recs, once)
     merge_records(spark, recs, once)
-    half = F.pmod(F.xxhash64("entity_id", "record_id", "text"), F.lit(2)) == 0
-    parts = [recs.where(half), recs.where(~half)]
+    # Later posts come first, so each batch has an earliest post of its own.
+    late = F.col("time") > 30
     split = new_work_dir(spark, "upsert-split")
-    merge_records(spark, parts[1], split)
-    merge_records(spark, parts[0], split)
-    a = sorted(map(tuple, read_merged(spark, once).collect()))
-    b = sorted(map(tuple, read_merged(spark, split).collect()))
-    assert a == b
-    assert len(a) == recs.select("entity_id", "record_id").distinct().count()
-
-
-def test_stream_restart_does_not_double(spark, small_dir):
-    store = new_work_dir(spark, "stream-restart")
-    source = os.path.join(small_dir, "raw_posts.parquet")
-    streams.ingest_post_records(spark, source, store)
-    first = sorted(map(tuple, read_merged(spark, f"{store}/table").collect()))
-    streams.ingest_post_records(spark, source, store)
-    second = sorted(map(tuple, read_merged(spark, f"{store}/table").collect()))
-    assert first == second
+    merge_records(spark, recs.where(late), split)
+    merge_records(spark, recs.where(~late), split)
+    merged = _sorted(read_merged(spark, once))
+    assert merged == _sorted(read_merged(spark, split))
+    assert len(merged) == recs.select("entity_id", "record_id").distinct().count()
+
+
+def test_feed_stopped_within_a_batch_neither_loses_nor_doubles_rows(spark, small_dir, monkeypatch):
+    feed, store = new_work_dir(spark, "feed"), new_work_dir(spark, "stopped-stream")
+    raw = spark.read.parquet(os.path.join(small_dir, "raw_posts.parquet"))
+    for part in range(3):  # an author's posts, and repeats of one post, are spread over the files
+        mine = F.pmod(F.xxhash64("date", "text"), F.lit(3)) == part
+        raw.where(mine).unionByName(raw.limit(5)).coalesce(1).write.mode("append").parquet(feed)
+
+    add = ingest.add_batch
+
+    def stop_at_second(rows, path, batch):
+        if batch == 1:
+            raise RuntimeError("stopped after the quarantine was written")
+        add(rows, path, batch)
+
+    monkeypatch.setattr(ingest, "add_batch", stop_at_second)
+    with pytest.raises(StreamingQueryException):
+        ingest.ingest_post_records(spark, feed, store, files_per_trigger=1)
+    table = f"{store}/table"
+    before = read_merged(spark, table, ingest.POST_ORIGIN).count()
+    monkeypatch.undo()
+    ingest.ingest_post_records(spark, feed, store, files_per_trigger=1)
+    merged = _sorted(read_merged(spark, table, ingest.POST_ORIGIN))
+    assert before < len(merged)
+    assert merged == _sorted(streams.stream_post_records(spark, small_dir))
+    ingest.ingest_post_records(spark, feed, store, files_per_trigger=1)
+    assert merged == _sorted(read_merged(spark, table, ingest.POST_ORIGIN))
+
+
+def test_a_visit_place_recorded_twice_counts_once(spark):
+    at = lambda day: datetime(2016, 3, day)
+    rows = [
+        ("PT-1", 1, at(1), 0, "dx.1", 1, at(2)),
+        ("PT-1", 1, at(1), 0, " DX.1", 1, at(5)),
+        ("PT-1", 1, at(1), 1, "dx.1", 1, at(3)),
+        ("PT-2", 2, at(4), 0, "dx.1", None, at(4)),
+    ]
+    feed, store = new_work_dir(spark, "visit-feed"), new_work_dir(spark, "visit-counts")
+    for row in rows:
+        spark.createDataFrame([row], VISIT_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+    ingest.ingest_visit_code_rows(spark, feed, store, files_per_trigger=1)
+    assert _sorted(ingest.read_visit_code_counts(spark, store)) == [("dx.1", 3, 2, at(1), at(5))]
 
 
 def test_stream_counts_equal_batch_counts(spark, small_dir):
