@@ -7,6 +7,9 @@ export for jobs that score post sequences).
 
 from __future__ import annotations
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from chronovec.operators import metrics as met
 from chronovec.operators.vectors import init_embeddings as init_vectors
 from chronovec.operators.vectors import knn_l2 as knn
 from chronovec.operators.vectors import lookup_vectors
-from chronovec.session import materialize, new_work_dir
+from chronovec.session import materialize, new_work_dir, work_root
 from chronovec.sources.models import checkpoint_layers, checkpoint_vectors, layers_to_numpy
 from chronovec.sources.tables import read_table
 
@@ -219,6 +222,17 @@ UNION ALL SELECT split, NULL, sum(rows)::BIGINT, sum(rows * auroc) / sum(rows) F
 """
 
 
+def evaluation_history(spark: SparkSession) -> str:
+    """The table of all evaluations under the session's shared folder, partitioned by when each one was made."""
+    return f"{work_root(spark)}/evaluation-history"
+
+
+def add_to_history(report: DataFrame) -> DataFrame:
+    """Append an evaluation's ``stage, step, split, metric, value`` to the history table; returns these rows alone."""
+    made = f"{datetime.now(UTC):%Y-%m-%dT%H.%M.%S}-{uuid.uuid4().hex[:8]}"
+    return materialize(report, f"{evaluation_history(report.sparkSession)}/evaluation={made}")
+
+
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and exact AUROC of the logged scores per split and model step; appended to a history table."""
     scored = logged_scores(spark, data_dir)
@@ -235,7 +249,7 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit("auroc").alias("metric"), F.col("auroc").alias("value")),
         )).alias("_m"),
     ).select("stage", "step", "split", "_m.metric", "_m.value")
-    report.write.mode("append").parquet(new_work_dir(spark, "history"))
+    add_to_history(report)
     return out
 
 
@@ -248,7 +262,7 @@ SELECT x.split, x.model_step, x.n, x.loss, a.auroc FROM x JOIN ({auroc_sql(['spl
 
 
 def evaluate_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long-form history rows for the embedding checkpoint and the logged classifier scores."""
+    """Long-form history rows for the embedding checkpoint and the logged classifier scores, appended to the history table."""
     emb = evaluate_embeddings(spark, data_dir).where(F.col("epoch").isNull())
     pre = emb.select(
         F.lit("pretrain").alias("stage"), F.lit(STEP).cast("bigint").alias("step"), F.lit("val").alias("split"),
@@ -268,10 +282,7 @@ def evaluate_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit("auroc").alias("metric"), F.col("auroc").alias("value")),
         )).alias("_m"),
     ).select("stage", "step", "split", "_m.metric", "_m.value")
-    report = pre.unionByName(fin)
-    path = new_work_dir(spark, "history")
-    report.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return add_to_history(pre.unionByName(fin))
 
 
 # --- model choice ----------------------------------------------------------------------------------------------

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chronovec.jobs import models
 from chronovec.operators import metrics as met
 from chronovec.operators.classifier import predict, predict_padded
 from chronovec.operators.draws import score_cells
@@ -178,3 +179,16 @@ def test_init_embeddings_moments_and_repeatability(spark):
     assert abs(values.std() / 2.0 - 1) < 0.02
     b = init_embeddings(ids.repartition(3), 64, seed=7, std=2.0)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_evaluations_add_up_in_one_history_table(spark, small_dir):
+    first = models.evaluate_history_report(spark, small_dir)
+    before = spark.read.parquet(models.evaluation_history(spark))
+    kept = before.count()
+    second = models.evaluate_history_report(spark, small_dir)
+    steps = models.evaluate_classifier(spark, small_dir).count()
+    assert first.columns == ["stage", "step", "split", "metric", "value"]
+    assert first.count() == second.count() > 0
+    history = spark.read.parquet(models.evaluation_history(spark))
+    assert history.count() == kept + second.count() + 2 * steps
+    assert history.select("evaluation").distinct().count() == before.select("evaluation").distinct().count() + 2
