@@ -6,12 +6,16 @@ The bands of what is typical are measured on all documents of a language and len
 ``REACH`` times the smaller distance from it to a quartile. The smaller one is taken because junk widens one side only.
 Documents with equal measures count once, so a much-copied text can't become the norm.
 
+A class with fewer than ``LEAST_ROWS`` different documents takes its bands from a wider pool: its language at neighbouring
+lengths, then the whole language, then the script, then all documents. Where a pool mixes languages, the rarer ones lie on
+one side of the median, so there the larger distance is taken.
+
 Basic rules come first: at least ``LEAST_WORDS`` words, and at most ``MOST_REPEATED`` percent of words in
 eight-word windows that occur twice or more.
 
 Defined cases: a null text has no words and fails the basic rules; a null language is a group of its own, named by the
-text's script; a class with fewer than ``LEAST_ROWS`` different documents has no bands; repeated rows give repeated
-results; an empty table gives an empty result.
+text's script; a table with fewer than ``LEAST_ROWS`` different documents is judged by all of them; repeated rows give
+repeated results; an empty table gives an empty result.
 """
 
 import os
@@ -29,6 +33,8 @@ from chronovec.session import materialize, new_work_dir, ship_package
 VOCABULARY = "piece_bpe_32k.model"
 LEAST_WORDS, MOST_REPEATED, WINDOW = 20, 30, 8
 LEAST_ROWS, REACH = 30, 6.0
+#: Pools from narrow to wide: what their documents have in common, and how many length classes they reach each way.
+_POOLS = (("group", 0), ("group", 1), ("group", 2), ("group", 4), ("group", None), ("script", None), (None, None))
 SYMBOLS = "#*$%&|<>"
 TEXT_BYTES = 3_000_000
 _FIELDS = {
@@ -135,28 +141,47 @@ def script(text: Column) -> Column:
     return found
 
 
+def _pools(whole: bool) -> Column:
+    """The pools around a class, one for each entry of ``_POOLS``; or, with ``whole``, all pools that it is part of."""
+    pools = []
+    for level, (common, reach) in enumerate(_POOLS):
+        name = F.col(common) if common else F.lit("")
+        middle = F.lit(0) if reach is None else F.col("length_class")
+        for step in range(-reach, reach + 1) if whole and reach else [0]:
+            pools.append(F.struct(F.lit(level).alias("level"), name.alias("name"), (middle + step).alias("length")))
+    return F.explode(F.array(*pools))
+
+
 def bands(measures: DataFrame) -> DataFrame:
-    """``group, length_class`` and a ``<measure>_low`` and ``_high`` for each measure."""
-    keys = ["group", "length_class"]
+    """``group, script, length_class`` and a ``<measure>_low`` and ``_high`` for each measure, for every class."""
+    spark = measures.sparkSession
+    keys = ["group", "script", "length_class"]
     distinct = measures.where(F.col("n_tokens") > 0).select(*keys, "n_tokens", *_MEASURES).distinct()
-    quartiles = distinct.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in _MEASURES],
+    classes = materialize(distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")), new_work_dir(spark, "fertility-classes"))
+    parts = classes.select(*keys, "rows", _pools(whole=True).alias("pool"))
+    large = (F.sum("rows") >= LEAST_ROWS) | (F.col("pool.level") == len(_POOLS) - 1)
+    large = parts.groupBy("pool").agg(large.alias("large")).where("large").select("pool")
+    chosen = classes.select(*keys, _pools(whole=False).alias("pool")).join(large, "pool").groupBy(*keys).agg(F.min("pool").alias("pool"))
+    chosen = materialize(chosen, new_work_dir(spark, "fertility-chosen"))
+    parts = materialize(parts.drop("rows").join(chosen.select("pool"), "pool", "left_semi"), new_work_dir(spark, "fertility-pools"))
+    quartiles = distinct.join(parts, keys).groupBy("pool").agg(
+        *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in _MEASURES]
     )
+    mixed = F.col("pool.level") >= [common for common, _ in _POOLS].index("script")
     out = [F.col(k) for k in keys]
     for m in _MEASURES:
         low, middle, high = (F.col(m)[i] for i in range(3))
-        reach = F.greatest(F.least(high - middle, middle - low), F.lit(_LEAST_SPREAD[m])) * REACH
+        distance = F.when(mixed, F.greatest(high - middle, middle - low)).otherwise(F.least(high - middle, middle - low))
+        reach = F.greatest(distance, F.lit(_LEAST_SPREAD[m])) * REACH
         out += [(middle - reach).alias(f"{m}_low"), (middle + reach).alias(f"{m}_high")]
-    return quartiles.where(F.col("rows") >= LEAST_ROWS).select(*out)
+    return chosen.join(quartiles, "pool").select(*out)
 
 
 def judge(docs: DataFrame, path: str | None = None) -> DataFrame:
     """The measures of every document, ``base_failed`` and ``kept``, from rows of ``doc_id, text, lang``."""
     spark = docs.sparkSession
-    group = F.coalesce(F.col("lang"), script(F.col("text")), F.lit("other"))
-    measures = docs.select("doc_id", group.alias("group"), measured(spark, F.col("text"), path).alias("_"))
-    measures = measures.select("doc_id", "group", "_.*").withColumn(
+    measures = docs.select("doc_id", "lang", script(F.col("text")).alias("script"), measured(spark, F.col("text"), path).alias("_"))
+    measures = measures.select("doc_id", F.coalesce("lang", "script").alias("group"), "script", "_.*").withColumn(
         "length_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))) * 2).cast("int")
     )
     measures = materialize(measures, new_work_dir(spark, "fertility"))
@@ -165,7 +190,7 @@ def judge(docs: DataFrame, path: str | None = None) -> DataFrame:
     inside = F.lit(True)
     for m in _MEASURES:
         inside = inside & F.coalesce(F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high")), F.lit(True))
-    return measures.join(typical, ["group", "length_class"], "left").select(
+    return measures.join(typical, ["group", "script", "length_class"], "left").select(
         "doc_id",
         *[f for f in _FIELDS if f != "n_tokens"],
         base_failed.alias("base_failed"),

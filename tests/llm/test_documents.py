@@ -150,6 +150,21 @@ def test_basic_measures_of_quality_rules(docs, rows):
     assert found.where("base_failed AND kept").count() == 0
 
 
+@needs_tokenizers
+def test_quality_rules_judge_rare_languages_and_lengths(spark):
+    pick = random.Random(2)
+    words = "the people of this small town were happy to see their old friends come back home again after many years".split()
+    prose = lambda n: " ".join(pick.choices(words, k=n))
+    garbled = lambda n: " ".join("".join(pick.choices("#$%&|<>~^qxzj", k=7)) for _ in range(n))  # made up for the test
+    common = [(i, prose(pick.randint(95, 105)), "en") for i in range(60)]
+    rare = [(100, prose(100), "xx"), (101, prose(300), "en"), (200, garbled(40), "xx"), (201, garbled(300), "en"), (202, garbled(40), None)]
+    schema = "doc_id long, text string, lang string"
+    for rows in (common + rare, common[:12] + rare[2:3]):
+        kept = {r.doc_id: r.kept for r in fertility.judge(spark.createDataFrame(rows, schema)).collect()}
+        assert {i for i, k in kept.items() if not k and i >= 100} == {i for i, *_ in rows if i >= 200}
+        assert sum(kept[i] for i in kept if i < 100) >= 0.9 * sum(i < 100 for i in kept)
+
+
 def test_mix_reaches_targets_below_their_caps(docs, rows):
     sizes = Counter()
     for row in rows:
