@@ -7,6 +7,10 @@ their runs cover are brought together by anchor. Equal strings are settled at on
 the edges of repeats lie, and a suffix array over them (:mod:`chronovec.llm.suffixes`) tells which windows are equal. Of
 equal windows all but the earliest are removed: the one of the least ``doc_id``, in it the one that starts first.
 
+A line shorter than a window that very many texts hold gives as many different strings with one anchor. Anchors with more
+than ``CROWDED`` strings are therefore spread over tasks by string. Where these differ, they are cut down to stretches of
+windows whose hash occurs again; of equal stretches the first is kept, and what still differs is compared window by window.
+
 Texts are judged as they came in, not as they are left. All positions are in bytes of UTF-8.
 
 Defined cases: a null or short text has nothing to remove; rows with one ``doc_id`` are one document, so repeated rows
@@ -28,11 +32,14 @@ from chronovec.llm.texts import PartHashes, blocks, mix, read_documents, text_by
 from chronovec.session import materialize, new_work_dir, ship_package
 
 WIDTH = 100
-ANCHOR = 32
+ANCHOR, LONG_ANCHOR = 32, 84
 FILTER_BITS = 28
 SORTED_BYTES = 100_000
+CROWDED = 1_000  # any number gives the same result
 _PLACE_BITS = np.uint64(28)
 _LAST_ID = (1 << 63) - 1
+_STRINGS = "anchor long, row long, doc_id long, begin long, size long, string binary, crowded boolean"
+_ORDER = ("anchor", "string", "doc_id", "begin")
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -46,13 +53,15 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
 
 
-def anchored_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchored_runs(
+    raw: np.ndarray, offsets: np.ndarray, anchor: int = ANCHOR
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: its hash, the text, where the first window begins, where the last one ends."""
     if len(raw) < WIDTH:
         return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
-    hashes = PartHashes(raw).all_of(ANCHOR)
+    hashes = PartHashes(raw).all_of(anchor)
     places = np.arange(len(hashes), dtype=np.uint64)
-    anchors = _least((hashes >> _PLACE_BITS << _PLACE_BITS) | places, WIDTH - ANCHOR + 1)
+    anchors = _least((hashes >> _PLACE_BITS << _PLACE_BITS) | places, WIDTH - anchor + 1)
     anchors = (anchors & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     begin = np.arange(len(anchors))
@@ -92,12 +101,11 @@ def _anchors(text: Column) -> Column:
     return anchors(text)
 
 
-def _shared_filter(docs: DataFrame) -> np.ndarray:
-    """A bit for each anchor that occurs more than once, at the place its leading ``FILTER_BITS`` bits name.
+def _filter(anchors: DataFrame) -> np.ndarray:
+    """A bit for each of these anchors, at the place its leading ``FILTER_BITS`` bits name.
 
     Its size is fixed (32 MB). Anchors that fall on a set bit by chance are sorted out later.
     """
-    anchors = docs.select(F.explode(_anchors(F.col("text"))).alias("anchor")).groupBy("anchor").count().where("count > 1")
     cell = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
     words = anchors.select(F.shiftright(cell, 6).alias("word"), F.lit(1).cast("long").alias("one"), (cell % 64).cast("int").alias("bit"))
     words = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toArrow()
@@ -106,25 +114,29 @@ def _shared_filter(docs: DataFrame) -> np.ndarray:
     return out
 
 
-def _cut_strings(shared) -> object:
-    """Rows ``anchor, row, doc_id, begin, string`` of all runs whose anchor may be shared.
+def _passes(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    cells = anchors >> np.uint64(64 - FILTER_BITS)
+    return (bits[(cells >> np.uint64(6)).astype(np.int64)] >> (cells & np.uint64(63)) & np.uint64(1)) == 1
+
+
+def _cut_strings(shared, crowded) -> object:
+    """Rows ``anchor, row, doc_id, begin, string`` of all runs whose anchor may be shared, and whether it is crowded.
 
     Where a text repeats a run of its own, the string is null and ``size`` alone tells what to remove.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
+        bits, crowds = shared.value, crowded.value
         for batch in batches:
             rows, ids = batch["row"].to_numpy(), batch["doc_id"].to_numpy()
             for first, part, offs, (anchors, owner, begin, end), again in _runs(batch["text"]):
-                cells = anchors >> np.uint64(64 - FILTER_BITS)
-                hit = bits[(cells >> np.uint64(6)).astype(np.int64)] >> (cells & np.uint64(63)) & np.uint64(1)
+                hit = _passes(bits, anchors)
                 own_repeats = np.flatnonzero(again)
                 fresh = np.ones(len(own_repeats), dtype=bool)  # runs side by side are removed as one part
                 fresh[1:] = (np.diff(own_repeats) > 1) | (np.diff(owner[own_repeats]) > 0)
                 heads = own_repeats[fresh]
                 end[heads] = end[own_repeats[np.append(fresh[1:], True)[: len(fresh)]]]
-                chosen = np.sort(np.concatenate((np.flatnonzero((hit == 1) & ~again), heads)))
+                chosen = np.sort(np.concatenate((np.flatnonzero(hit & ~again), heads)))
                 data = part.tobytes()
                 strings = [
                     None if repeated else data[a:b]
@@ -139,8 +151,9 @@ def _cut_strings(shared) -> object:
                         pa.array(begin[chosen] - offs[own]),
                         pa.array(end[chosen] - begin[chosen]),
                         pa.array(strings, pa.binary()),
+                        pa.array(_passes(crowds, anchors[chosen])),
                     ],
-                    names=["anchor", "row", "doc_id", "begin", "size", "string"],
+                    names=["anchor", "row", "doc_id", "begin", "size", "string", "crowded"],
                 )
 
     return cut
@@ -149,11 +162,13 @@ def _cut_strings(shared) -> object:
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Removed parts as ``row, begin, end``, from rows sorted by ``anchor, string, doc_id, begin``.
 
-    One string is in memory per different string of an anchor, never one per row.
+    One string is in memory per different string of an anchor, never one per row. Those of crowded anchors aren't kept
+    but passed on, as ``row, begin, end, doc_id, string``.
     """
     removed: list[tuple[int, int, int]] = []
     rivals: list[tuple[int, int, int, bytes]] = []  # earliest rows of different strings with one anchor
     waiting: list[tuple[int, int, int, bytes]] = []
+    passed_on: list[tuple[int, int, int, int, bytes]] = []
     size = 0
 
     def rows() -> Iterator[tuple]:
@@ -163,18 +178,20 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for _, same_anchor in groupby(rows(), key=itemgetter(0)):
         for string, equal in groupby(same_anchor, key=itemgetter(5)):
             leader = None
-            for _, row, doc_id, begin, length, _ in equal:
+            for _, row, doc_id, begin, length, _, crowded in equal:
                 if string is not None and leader in (None, (doc_id, begin)):
-                    if leader is None:
+                    if crowded:
+                        passed_on.append((row, begin, begin + length, doc_id, string))
+                    elif leader is None:
                         rivals.append((doc_id, begin, row, string))
                     elif rivals[-1][2] != row:
                         rivals.append((doc_id, begin, row, string))  # another row of the same document
                     leader = (doc_id, begin)
                 else:
                     removed.append((row, begin, begin + length))
-            if len(removed) >= 50_000:
-                yield _parts(removed)
-                removed = []
+                if len(removed) + len(passed_on) >= 50_000:
+                    yield _parts(removed, passed_on)
+                    removed, passed_on = [], []
         if len({string for *_, string in rivals}) > 1:
             waiting += rivals
             size += sum(len(string) + 1 for *_, string in rivals)
@@ -184,12 +201,121 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             waiting, size = [], 0
     if waiting:
         removed += _later_windows(waiting)
-    if removed:
-        yield _parts(removed)
+    if removed or passed_on:
+        yield _parts(removed, passed_on)
+
+
+def _parts(removed: list[tuple[int, int, int]], passed_on: list[tuple[int, int, int, int, bytes]]) -> pa.RecordBatch:
+    columns = zip(*[(*part, None, None) for part in removed], *passed_on, strict=True)
+    types = [pa.int64()] * 4 + [pa.binary()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["row", "begin", "end", "doc_id", "string"]
+    )
+
+
+def _windows(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every window of these strings, the string it is in, and its place there."""
+    sizes = np.array([len(string) for string in strings])
+    ends = np.cumsum(sizes)
+    hashes = PartHashes(np.frombuffer(b"".join(strings), dtype=np.uint8)).all_of(WIDTH)
+    owner = np.repeat(np.arange(len(strings)), sizes)[: len(hashes)]
+    whole = np.flatnonzero(np.arange(len(hashes)) + WIDTH <= ends[owner])
+    owner = owner[whole]
+    return hashes[whole], owner, whole - (ends - sizes)[owner]
 
 
-def _parts(removed: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*removed, strict=True)], names=["row", "begin", "end"])
+def _counts(shared=None) -> object:
+    """How often a batch of strings has each long anchor or, given the shared ones, each window that holds one of them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            strings = batch["string"].to_pylist()
+            raw = np.frombuffer(b"".join(strings), dtype=np.uint8)
+            found, _, begin, end = anchored_runs(raw, np.cumsum([0, *map(len, strings)]), LONG_ANCHOR)
+            if shared is not None:
+                kept = _passes(shared.value, found)
+                steps = np.zeros(len(raw) + 1, dtype=np.int64)
+                np.add.at(steps, begin[kept], 1)
+                np.add.at(steps, end[kept] - WIDTH + 1, -1)
+                found = PartHashes(raw).all_of(WIDTH)
+                found = found[np.cumsum(steps)[: len(found)] > 0]
+            found, times = np.unique(found, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(times)], names=["anchor", "times"])
+
+    return count
+
+
+def _cut_stretches(shared, longest: bool) -> object:
+    """The stretches of windows whose hash may occur again, as long as they are or one window each."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            strings = batch["string"].to_pylist()
+            hashes, owner, within = _windows(strings)
+            chosen = np.flatnonzero(_passes(shared.value, hashes))
+            new = np.ones(len(chosen), dtype=bool)
+            if longest:
+                new[1:] = (np.diff(chosen) > 1) | (np.diff(owner[chosen]) > 0)
+            first, last = chosen[new], chosen[np.append(new[1:], True)[: len(new)]]
+            for part in np.array_split(np.arange(len(first)), len(first) // 50_000 + 1):
+                own, begin, end = owner[first[part]], within[first[part]], within[last[part]] + WIDTH
+                cuts = [strings[i][a:b] for i, a, b in zip(own.tolist(), begin.tolist(), end.tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(hashes[first[part]].astype(np.int64)),
+                        pa.array(batch["row"].to_numpy()[own]),
+                        pa.array(batch["doc_id"].to_numpy()[own]),
+                        pa.array(batch["begin"].to_numpy()[own] + begin),
+                        pa.array(end - begin),
+                        pa.array(cuts, pa.binary()),
+                        pa.array(np.full(len(part), longest)),
+                    ],
+                    names=["anchor", "row", "doc_id", "begin", "size", "string", "crowded"],
+                )
+
+    return cut
+
+
+def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows that equal one of an earlier place, from rows sorted by ``anchor, string, doc_id, begin``."""
+    before, earliest = None, None
+    for batch in batches:
+        removed = []
+        for anchor, row, doc_id, begin, _, string, _ in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if (anchor, string) != before:
+                before, earliest = (anchor, string), (doc_id, begin)
+            elif (doc_id, begin) != earliest:
+                removed.append((row, begin, begin + WIDTH))
+        if removed:
+            columns = [pa.array(c, pa.int64()) for c in zip(*removed, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "begin", "end"])
+
+
+def dealt(strings: DataFrame) -> DataFrame:
+    """The strings dealt to tasks by anchor, or by anchor and string where an anchor is crowded."""
+    return strings.repartition("anchor", F.when(F.col("crowded"), F.col("string")))
+
+
+def _settle(strings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Removed parts as ``row, begin, end``, and the strings of crowded anchors that are the first of their kind."""
+    together = dealt(strings).sortWithinPartitions(*_ORDER)
+    found = together.mapInArrow(_find_repeats, "row long, begin long, end long, doc_id long, string binary")
+    found = materialize(found, new_work_dir(strings.sparkSession, "repeats-found"))
+    first = found.where("string IS NOT NULL").select("row", "doc_id", "begin", "string")
+    return found.where("string IS NULL").select("row", "begin", "end"), first
+
+
+def _compared_by_window(strings: DataFrame) -> DataFrame:
+    """Removed parts as ``row, begin, end`` of any number of different strings, ``row, doc_id, begin, string``."""
+    shared = None
+    for _ in ("long anchors", "windows"):
+        counts = strings.mapInArrow(_counts(shared), "anchor long, times long").groupBy("anchor").agg(F.sum("times").alias("times"))
+        shared = strings.sparkSession.sparkContext.broadcast(_filter(counts.where("times > 1")))
+    removed, first = _settle(strings.mapInArrow(_cut_stretches(shared, True), _STRINGS))
+    windows = first.mapInArrow(_cut_stretches(shared, False), _STRINGS).repartition("anchor").sortWithinPartitions(*_ORDER)
+    return removed.unionByName(windows.mapInArrow(_later_copies, "row long, begin long, end long"))
 
 
 def _later_windows(found: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int]]:
@@ -237,23 +363,17 @@ def _settled(found: list[tuple[int, int, int, bytes]]) -> tuple[list[tuple[int,
 
 def _trimmed(found: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int, bytes]]:
     """The strings cut down to the windows from the first to the last that may occur again, or left out."""
-    raw = np.frombuffer(b"".join(string for *_, string in found), dtype=np.uint8)
-    sizes = np.array([len(string) for *_, string in found])
-    ends = np.cumsum(sizes)
-    hashes = PartHashes(raw).all_of(WIDTH)
-    owner = np.repeat(np.arange(len(found)), sizes)[: len(hashes)]
-    whole = np.flatnonzero(np.arange(len(hashes)) + WIDTH <= ends[owner])
-    _, which, times = np.unique(hashes[whole], return_inverse=True, return_counts=True)
-    again = whole[times[which] > 1]
+    hashes, owner, within = _windows([string for *_, string in found])
+    _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(times[which] > 1)
     if not len(again):
         return []
     texts, first = np.unique(owner[again], return_index=True)
     last = np.append(first[1:], len(again)) - 1
     out = []
-    for text, a, b in zip(texts.tolist(), again[first].tolist(), again[last].tolist(), strict=True):
+    for text, a, b in zip(texts.tolist(), within[again[first]].tolist(), within[again[last]].tolist(), strict=True):
         doc_id, begin, row, string = found[text]
-        start = int(ends[text] - sizes[text])
-        out.append((doc_id, begin + a - start, row, string[a - start : b - start + WIDTH]))
+        out.append((doc_id, begin + a, row, string[a : b + WIDTH]))
     return out
 
 
@@ -269,19 +389,25 @@ def kept_bytes(text: bytes, parts: np.ndarray) -> tuple[bytes, int]:
     return np.frombuffer(text, dtype=np.uint8)[~gone].tobytes(), stretches
 
 
-def repeated_parts(docs: DataFrame) -> DataFrame:
-    """``row, parts`` for documents with something to remove; ``row`` is the hash of ``doc_id, text``."""
+def shared_strings(docs: DataFrame) -> DataFrame:
+    """The strings of all anchors that occur more than once, as rows of ``_cut_strings``."""
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(_shared_filter(docs))
+    anchors = docs.select(F.explode(_anchors(F.col("text"))).alias("anchor")).groupBy("anchor").count().where("count > 1")
+    anchors = materialize(anchors, new_work_dir(spark, "repeat-anchors"))
+    shared, crowded = (spark.sparkContext.broadcast(_filter(a)) for a in (anchors, anchors.where(F.col("count") > CROWDED)))
     rows = docs.select(
         F.xxhash64("doc_id", "text").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"), "text"
     )
-    strings = rows.mapInArrow(
-        _cut_strings(shared), "anchor long, row long, doc_id long, begin long, size long, string binary"
-    )
-    together = strings.repartition("anchor").sortWithinPartitions("anchor", "string", "doc_id", "begin")
-    found = together.mapInArrow(_find_repeats, "row long, begin long, end long")
+    return rows.mapInArrow(_cut_strings(shared, crowded), _STRINGS)
+
+
+def repeated_parts(docs: DataFrame) -> DataFrame:
+    """``row, parts`` for documents with something to remove; ``row`` is the hash of ``doc_id, text``."""
+    spark = docs.sparkSession
+    found, different = _settle(shared_strings(docs))
+    if not different.isEmpty():
+        found = found.unionByName(_compared_by_window(different))
     found = found.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("parts"))
     return materialize(found, new_work_dir(spark, "repeats"))
 

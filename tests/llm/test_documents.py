@@ -76,7 +76,9 @@ def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, rows):
     assert kept.count() == len({root(n) if sets[n] else ("alone", rows[n][:2]) for n in range(len(rows))})
 
 
-def test_repeats_are_cut_where_a_string_starts_earlier(docs, rows):
+@pytest.mark.parametrize("crowded", [repeats.CROWDED, 3])
+def test_repeats_are_cut_where_a_string_starts_earlier(docs, rows, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     width, first = 100, {}
     order = [(1 << 63 if r[0] is None else r[0], (r[1] or "").encode()) for r in rows]
     for doc, data in order:
@@ -103,6 +105,21 @@ def test_a_shared_part_shorter_than_a_window_stays(spark):
     assert {(r.doc_id, r.n_bytes, r.n_removed) for r in found.collect()} == {(i, 480, 0) for i in range(6)}
 
 
+def test_a_frequent_short_line_is_spread_over_tasks(spark, monkeypatch):
+    pick = random.Random(6)
+    line, letters = "".join(pick.choices("abcdefgh ", k=80)), "abcdefgh "
+    texts = ["".join(pick.choices(letters, k=150)) + line + "".join(pick.choices(letters, k=150)) for _ in range(400)]
+    monkeypatch.setattr(repeats, "CROWDED", 50)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    strings = repeats.dealt(repeats.shared_strings(table))
+    per_task = strings.groupBy("anchor", F.spark_partition_id().alias("task")).count()
+    most = per_task.agg(F.max("count")).first()[0]
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert most < 100
+    assert repeats.describe_repeats(table).where("n_removed > 0").count() == 0
+
+
 @needs_tokenizers
 def test_tokens_equal_those_of_the_tokenizer_library(docs, rows):
     from tokenizers import Tokenizer
