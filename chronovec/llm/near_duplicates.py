@@ -87,11 +87,16 @@ def _leading_shingles(text: Column, last_ones, similarity: int) -> Column:
     return leading(text)
 
 
-def _may_link(one: np.ndarray, others: np.ndarray, size: np.ndarray, sizes: np.ndarray, similarity: int) -> np.ndarray:
-    """Whether sets with these group counts and sizes can be similar enough."""
+def _may_link(
+    one: np.ndarray, others: np.ndarray, size: np.ndarray, sizes: np.ndarray, similarity: int, most: np.ndarray | None = None
+) -> np.ndarray:
+    """Whether sets with these group counts and sizes can be similar enough.
+
+    For tree nodes the sizes are their least ones, and ``most`` is the smaller of their largest ones.
+    """
     lesser = np.minimum(one, others)
     overlap = lesser.sum(axis=-1, dtype=np.int64)
-    overlap = np.where(lesser.max(axis=-1, initial=0) == FULL, np.minimum(size, sizes), overlap)
+    overlap = np.where(lesser.max(axis=-1, initial=0) == FULL, np.minimum(size, sizes) if most is None else most, overlap)
     return (100 + similarity) * overlap >= similarity * (size + sizes)
 
 
@@ -104,15 +109,16 @@ class _Tree:
         starts = np.arange(0, len(sizes), LEAF)
         self.tops = np.maximum.reduceat(self.points, starts, axis=0)
         self.least = self.sizes[starts]
+        self.most = self.sizes[np.minimum(starts + LEAF, len(sizes)) - 1]
 
     def pairs(self, components: np.ndarray, similarity: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of different components that may be linked, as places in the input."""
         components = components[self.order]
         for leaf in range(len(self.least)):
             own = slice(leaf * LEAF, (leaf + 1) * LEAF)
-            top, most = self.tops[leaf], self.sizes[own][-1]
+            top, most = self.tops[leaf], self.most[leaf]
             # A node is entered if a set as large as the leaf's largest could reach it by the nodes' upper corners.
-            near = _may_link(top, self.tops[leaf:], self.least[leaf], self.least[leaf:], similarity)
+            near = _may_link(top, self.tops[leaf:], self.least[leaf], self.least[leaf:], similarity, np.minimum(most, self.most[leaf:]))
             near &= similarity * self.least[leaf:] <= 100 * most
             for node in np.flatnonzero(near) + leaf:
                 other = slice(node * LEAF, (node + 1) * LEAF)

@@ -11,6 +11,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,14 @@ def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, rows):
     assert kept.count() == len({root(n) if sets[n] else ("alone", rows[n][:2]) for n in range(len(rows))})
 
 
+def test_very_long_texts_are_compared_across_tree_nodes():
+    sizes = np.append(np.linspace(50_000, 69_999, near_duplicates.LEAF), np.linspace(70_000, 90_000, near_duplicates.LEAF)).astype(int)
+    counts = np.full((len(sizes), near_duplicates.GROUPS), near_duplicates.FULL, dtype=np.uint8)
+    found = near_duplicates._Tree(counts, sizes).pairs(np.arange(len(sizes)), 75)
+    pairs = {(min(a, b), max(a, b)) for i, j in found for a, b in zip(i.tolist(), j.tolist(), strict=True)}
+    assert (near_duplicates.LEAF - 1, near_duplicates.LEAF) in pairs
+
+
 @pytest.mark.parametrize("crowded", [repeats.CROWDED, 3])
 def test_repeats_are_cut_where_a_string_starts_earlier(docs, rows, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
