@@ -10,7 +10,8 @@ Among classes that share such a shingle, pairs are found with an R-tree of count
 with any set in a tree node. What survives is verified on the whole sets. This happens twice: first each shingle's
 classes are compared with a few of them only, the likely original of many copies and some picked by hash; then all pairs
 that aren't connected yet are searched. So a large group of near copies isn't written out as all its pairs, and no link
-between components is lost.
+between components is lost. Shingles whose classes are all connected by then are left out of the search, and those with
+more than ``BLOCK`` classes are searched in pairs of blocks, each pair a group of its own that any task can take.
 
 Defined cases: a text of one to four words has one shingle, its whole sequence; a null text or one without words has an
 empty set and is linked with nothing; repeated rows are linked; an empty table gives an empty result.
@@ -30,6 +31,7 @@ from chronovec.session import materialize, new_work_dir, ship_package
 SIMILARITY = 75  # percent
 GROUPS = 256
 LEAF = 64
+BLOCK = 4_096  # any number gives the same links
 FULL = 255  # counts are kept in a byte; this one stands for any number from it on
 FREQUENT_IN_BATCH = 8
 CHANCE_HUBS = 4  # any number gives the same links
@@ -245,10 +247,8 @@ def _grouped(docs: DataFrame, similarity: int) -> DataFrame:
     links = materialize(_verified(stars, docs, classes, similarity), new_work_dir(spark, "near-links"))
 
     known = connected_components(links)
-    points = classes.join(known.withColumnRenamed("node", "class"), "class", "left").select(
-        "class", "n", "counts", F.coalesce("component", "class").alias("component")
-    )
-    rows = shared.select("class", "key").join(points, "class").repartition("key").sortWithinPartitions("key")
+    rows = search_groups(shared, known, similarity).join(classes.select("class", "counts"), "class")
+    rows = rows.repartition("key").sortWithinPartitions("key")
     more = rows.select("key", "class", "n", "counts", "component").mapInArrow(_search(similarity), _PAIRS).distinct()
     more = materialize(more.join(stars, ["a", "b"], "left_anti"), new_work_dir(spark, "near-pairs"))
     links = links.unionByName(_verified(more, docs, classes, similarity))
@@ -275,6 +275,41 @@ def _shared_keys(keys: DataFrame, similarity: int) -> DataFrame:
     return counted.where("near").drop("near")
 
 
+def search_groups(shared: DataFrame, known: DataFrame, similarity: int) -> DataFrame:
+    """``key, class, n, component``: groups of at most two blocks, in which all pairs not connected yet meet.
+
+    It takes rows of ``class, n, key, classes`` and the known components as ``node, component``.
+    """
+    rows = shared.join(known.withColumnRenamed("node", "class"), "class", "left").select(
+        "key", "class", "n", "classes", F.coalesce("component", "class").alias("component")
+    )
+    apart = rows.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    rows = materialize(rows.join(apart.select("key"), "key"), new_work_dir(shared.sparkSession, "near-apart"))
+    out = ["key", "class", "n", "component"]
+
+    # In order of components, a large one fills whole blocks, and those needn't be compared with each other.
+    place = F.row_number().over(Window.partitionBy("key").orderBy("component", "n", "class")) - 1
+    large = rows.where(F.col("classes") > BLOCK).withColumn("block", F.floor(place / BLOCK))
+    large = materialize(large.select(*out, "block"), new_work_dir(shared.sparkSession, "near-blocks"))
+    spans = large.groupBy("key", "block").agg(
+        *[f(c).alias(f"{name}_{c}") for c in ("n", "component") for name, f in (("least", F.min), ("most", F.max))]
+    )
+    one, other = (spans.select("key", F.struct(*spans.columns[1:]).alias(side)) for side in ("one", "other"))
+    pairs = one.join(other, "key").where(
+        (F.col("one.block") <= F.col("other.block"))
+        & (F.least("one.least_component", "other.least_component") != F.greatest("one.most_component", "other.most_component"))
+        & (similarity * F.col("one.least_n") <= 100 * F.col("other.most_n"))
+        & (similarity * F.col("other.least_n") <= 100 * F.col("one.most_n"))
+    )
+    pairs = pairs.select(
+        "key",
+        F.xxhash64("key", "one.block", "other.block").alias("pair"),
+        F.explode(F.array_distinct(F.array("one.block", "other.block"))).alias("block"),
+    )
+    large = large.join(pairs, ["key", "block"]).select(F.col("pair").alias("key"), *out[1:])
+    return rows.where(F.col("classes") <= BLOCK).select(out).unionByName(large)
+
+
 def _bounded(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
     """The pairs whose group counts allow enough overlap."""
 

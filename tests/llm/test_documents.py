@@ -52,7 +52,9 @@ def _counted(frame) -> Counter:
     return Counter(tuple(r) for r in frame.collect())
 
 
-def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, rows):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 8])
+def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, rows, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     sets, parent = [], list(range(len(rows)))
 
     def root(x):
@@ -77,6 +79,19 @@ def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, rows):
     assert kept.count() == len({root(n) if sets[n] else ("alone", rows[n][:2]) for n in range(len(rows))})
 
 
+def test_only_classes_that_are_not_connected_yet_are_searched(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
+    shared = [(i, 100, 1, 200) for i in range(200)] + [(i, 100, 2, 201) for i in range(201)]  # class 200 is alone
+    known = spark.createDataFrame([(i, 0) for i in range(200)], "node long, component long")
+    shared = spark.createDataFrame(shared, "class long, n long, key long, classes long")
+    groups = defaultdict(set)
+    for r in near_duplicates.search_groups(shared, known, 75).collect():
+        groups[r.key].add(r["class"])
+    assert max(map(len, groups.values())) <= 20
+    assert {i for group in groups.values() if 200 in group for i in group} == set(range(201))
+    assert all(200 in group for group in groups.values())
+
+
 def test_very_long_texts_are_compared_across_tree_nodes():
     sizes = np.append(np.linspace(50_000, 69_999, near_duplicates.LEAF), np.linspace(70_000, 90_000, near_duplicates.LEAF)).astype(int)
     counts = np.full((len(sizes), near_duplicates.GROUPS), near_duplicates.FULL, dtype=np.uint8)
