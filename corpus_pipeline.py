@@ -17,8 +17,13 @@ from chronovec.session import materialize, new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language can't be told from the runner-up."""
+    """Drop documents without letters and those whose language can't be told from the runner-up.
+
+    Where no document has a known language, there is nothing to tell apart, and all with a letter are kept.
+    """
     dictionaries = language.learn_dictionaries(docs.select("text", "lang"))
+    if not dictionaries:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(~language.predicted(spark, F.col("text"), dictionaries)["rejected"])
 
 

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chronovec.llm import encoding, fertility, language, merges, mixing, near_duplicates, quality, repeats, sharding, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -254,6 +255,12 @@ def test_language_and_quality_are_learned_from_labels(spark):
     assert all((r.s >= 0.7) == (r.quality == 1) for r in scores)
 
 
+def test_documents_without_any_known_language_are_kept(spark):
+    rows = [(1, "a text", None), (2, "12 34", None), (3, None, None), (4, "漢字", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()} == {1, 4}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     results = [near_duplicates.near_duplicates(none), repeats.describe_repeats(none), mixing.repeat_counts(none), sharding.assign_shards(none)]
