@@ -34,9 +34,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stored tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. A local session that has none gets a fresh folder of its own,
-    which is recorded as the checkpoint directory so later calls reuse it. A cluster session without the setting
-    is refused, because a machine-local folder is not visible to every executor.
+    It is the cluster's ``spark.checkpoint.dir``. A local session that has none gets a fresh checkpoint folder of its
+    own, which later calls find again. A cluster session without the setting is refused, because a machine-local folder
+    is not visible to every executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -46,10 +46,8 @@ def work_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="chronovec-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chronovec-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
@@ -84,6 +82,23 @@ def remove_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+class Scratch:
+    """Tables that a job writes for itself, each in a folder of its own that is removed once nothing reads it."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
+        self._paths: dict[str, str] = {}
+
+    def keep(self, table: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` and read it back."""
+        self._paths[table] = new_work_dir(self.spark, f"{self.name}-{table}")
+        return materialize(df, self._paths[table])
+
+    def drop(self, *tables: str) -> None:
+        for table in tables:
+            remove_path(self.spark, self._paths.pop(table))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``chronovec`` importable in Python workers, once per application."""
     sc = spark.sparkContext
