@@ -2,8 +2,8 @@
 
 Each language has a dictionary of raw text, made of passages from labelled documents. A text is cut into blocks of
 ``BLOCK`` characters, so that a long text can't teach the compressor its own language, and every block is compressed with
-every dictionary. The language with the fewest bytes over all blocks is predicted; if the runner-up comes too close
-for the text's length, the prediction is rejected.
+every dictionary. The language with the fewest bytes over all blocks is predicted; if the runner-up comes too close,
+the prediction is rejected.
 
 Learning: a dictionary holds one passage of at most ``PASSAGE`` characters from each of ``PASSAGES`` slots. Labelled
 documents are dealt into slots by a hash of their text (so copies share a slot), and the least hash wins its slot. This
@@ -33,8 +33,8 @@ PASSAGES = 96
 PASSAGE = 1_000
 BLOCK = 4_000
 LEVEL = 6
-#: Rejected: texts of at least this many characters whose runner-up is within this share of the smallest size.
-LEAST_CHARS, LEAST_MARGIN = 200, 0.01
+#: Rejected: texts whose runner-up is within this share of the smallest size.
+LEAST_MARGIN = 0.01
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -46,12 +46,13 @@ def learn_dictionaries(labelled: DataFrame, passages: int = PASSAGES, passage: i
     """
     mark = F.xxhash64("text")
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", mark.alias("mark"))
+    # At most ``passages`` rows per language, so they travel to the texts and no text travels to them.
     slots = (
         rows.groupBy("lang", F.pmod("mark", F.lit(passages)).alias("slot")).agg(F.min("mark").alias("mark")).drop("slot")
     )
     start = F.pmod(F.shiftright("mark", 8), F.greatest(F.length("text") - passage, F.lit(0)) + 1) + 1
     chosen = (
-        rows.join(slots, ["lang", "mark"])
+        rows.join(F.broadcast(slots), ["lang", "mark"])
         .select("lang", "mark", F.lower(F.substring("text", start.cast("int"), F.lit(passage))).alias("part"))
         .distinct()
         .collect()
@@ -90,7 +91,7 @@ def judge(text: str | None, languages: tuple[str, ...], dictionaries: tuple[byte
     others = sizes[:best] + sizes[best + 1 :]
     margin = (min(others) - least) / least if others else 1.0
     score = 1 / sum(math.exp(-100 * (size - least) / least) for size in sizes)
-    return languages[best], score, len(text) >= LEAST_CHARS and margin < LEAST_MARGIN
+    return languages[best], score, margin < LEAST_MARGIN
 
 
 def _has_letter(text: str) -> bool:

@@ -20,6 +20,7 @@ from chronovec.session import materialize, new_work_dir
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MAX_REPEATS = 2.0
+SEEDS = 16
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -61,43 +62,58 @@ def source_targets(
     )
 
 
-def copies(rate: Column, *row: Column, seed: int = 7) -> Column:
+def copies(rate: Column, *row: Column, seed: int | Column = 0) -> Column:
     """``floor(rate)`` plus one with the fraction's probability, drawn from a hash of the row's columns."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *row), 11) / F.lit(float(1 << 53))
+    draw = F.shiftrightunsigned(F.xxhash64(seed if isinstance(seed, Column) else F.lit(seed), *row), 11) / F.lit(float(1 << 53))
     whole = F.floor(rate)
     return (whole + F.when(draw < rate - whole, 1).otherwise(0)).cast("int")
 
 
-def repeat_counts(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
+def _plan(sizes: DataFrame, seeds: int, **targets) -> DataFrame:
+    """``_source, source_size, target, _rate, _seed`` for each source, from rows of ``source, size, row_hash``.
+
+    Chance decides which documents are taken once more, which matters where few or long documents make up a source. So
+    the words that each of ``seeds`` seeds would take are added up in one pass, and a source keeps the seed that comes
+    nearest to its target, the first of equals.
+    """
+    spark = sizes.sparkSession
+    # Written, the table of sources has a known size, by which Spark broadcasts it or shuffles.
+    plan = materialize(source_targets(sizes, **targets), new_work_dir(spark, "mix-targets"))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    plan = plan.select(F.col("source").alias("_source"), "source_size", "target", rate.alias("_rate"))
+    rated = sizes.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    taken = [F.sum(F.col("size") * copies(F.col("_rate"), F.col("row_hash"), seed=seed)) for seed in range(seeds)]
+    off = rated.groupBy("_source").agg(F.array(*taken).alias("taken"), F.first("target").alias("target"))
+    away = F.transform("taken", lambda words: F.abs(words - F.col("target")))
+    chosen = off.select(F.col("_source").alias("_chosen"), (F.array_position(away, F.array_min(away)) - 1).cast("int").alias("_seed"))
+    plan = plan.join(chosen, F.col("_source").eqNullSafe(F.col("_chosen"))).drop("_chosen")
+    return materialize(plan, new_work_dir(spark, "mix-plan"))
+
+
+def _row_hash() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def repeat_counts(docs: DataFrame, seeds: int = SEEDS, **targets) -> DataFrame:
     """``doc_id, size, source_size, target, copies, taken`` for rows with ``doc_id, text, source``.
 
     The texts are read once; what follows works on one small row per document.
     """
-    slim = docs.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("row_hash")
-    )
+    slim = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _row_hash().alias("row_hash"))
     slim = materialize(slim, new_work_dir(docs.sparkSession, "mix-sizes"))
-    # Written, the table of sources has a known size, by which Spark broadcasts it or shuffles.
-    plan = materialize(source_targets(slim, **targets), new_work_dir(docs.sparkSession, "mix-targets"))
-    plan = plan.withColumnRenamed("source", "plan_source")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    return (
-        slim.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
-        .withColumn("copies", copies(rate, F.col("row_hash"), seed=seed))
-        .select(
-            "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
-        )
+    planned = slim.join(_plan(slim, seeds, **targets), F.col("source").eqNullSafe(F.col("_source")))
+    return planned.withColumn("copies", copies(F.col("_rate"), F.col("row_hash"), seed=F.col("_seed"))).select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )
 
 
-def mix(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
+def mix(docs: DataFrame, seeds: int = SEEDS, **targets) -> DataFrame:
     """The documents themselves, each as often as the mix takes it, with their own columns."""
-    spark = docs.sparkSession
-    sizes = docs.select("source", word_count(F.col("text")).alias("size"))
-    plan = materialize(source_targets(sizes, **targets), new_work_dir(spark, "mix-targets"))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    plan = plan.select(F.col("source").alias("_mix_source"), rate.alias("_mix_rate"))
-    times = copies(F.col("_mix_rate"), F.xxhash64("doc_id", "text"), seed=seed)
+    slim = docs.select("source", word_count(F.col("text")).alias("size"), _row_hash().alias("row_hash"))
+    slim = materialize(slim, new_work_dir(docs.sparkSession, "mix-sizes"))
+    plan = _plan(slim, seeds, **targets)
+    plan = plan.select(*[F.col(c).alias(f"_mix{c}") for c in ("_source", "_rate", "_seed")])
+    times = copies(F.col("_mix_rate"), _row_hash(), seed=F.col("_mix_seed"))
     return (
         docs.join(plan, F.col("source").eqNullSafe(F.col("_mix_source")))
         .withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(1), times)))

@@ -7,9 +7,9 @@ all over don't bring everything together.
 
 Among classes that share such a shingle, pairs are found with an R-tree of count vectors: shingles are hashed into
 ``GROUPS`` groups, and the sum over groups of the smaller count bounds the overlap of two sets, as it bounds that of a set
-with any set in a tree node. What survives is verified on the whole sets. This happens twice: first each shingle's
-classes are compared with a few of them only, the likely original of many copies and some picked by hash; then all pairs
-that aren't connected yet are searched. So a large group of near copies isn't written out as all its pairs, and no link
+with any set in a tree node. What survives is verified on the whole sets. This happens in turns: first each class is
+compared with the likely original of the copies around it, then with a few others picked by hash, unless they have that
+original in common; then all pairs that aren't connected yet are searched. So a large group of near copies isn't written out as all its pairs, and no link
 between components is lost. Shingles whose classes are all connected by then are left out of the search, and those with
 more than ``BLOCK`` classes are searched in pairs of blocks, each pair a group of its own that any task can take.
 
@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chronovec.llm.bits import bit_table, passes
 from chronovec.llm.components import connected_components
 from chronovec.llm.texts import mix, read_documents, shingle_sets
-from chronovec.session import materialize, new_work_dir, ship_package
+from chronovec.session import Scratch, materialize, new_work_dir, ship_package
 
 SIMILARITY = 75  # percent
 GROUPS = 256
@@ -67,16 +68,23 @@ def _profiles(text: Column) -> Column:
 
 
 def _leading_shingles(text: Column, last_ones, similarity: int) -> Column:
-    """The class of a text and the first shingles of its set, of which any similar set has one among its own first."""
+    """The class of a text and the first shingles of its set, of which any similar set has one among its own first.
+
+    Of copies in one partition only the first has shingles here, so that a large group of them is small when it is dealt out.
+    """
 
     @F.arrow_udf("struct<class: bigint, n: bigint, keys: array<bigint>>")
     def leading(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        late = last_ones.value
+        late, seen = last_ones.value, set()
         for column in columns:
             classes, sizes, keys = [], [], []
             for found in shingle_sets(column):
                 classes.append(int(mix(found + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64)) if len(found) else None)
                 sizes.append(len(found))
+                if classes[-1] in seen:
+                    keys.append(None)
+                    continue
+                seen.add(classes[-1])
                 wanted = len(found) - -(-similarity * len(found) // 100) + 1 if len(found) else 0
                 is_late = late[np.minimum(np.searchsorted(late, found), len(late) - 1)] == found
                 first = found[~is_late][:wanted]
@@ -175,24 +183,38 @@ def _pairs_of(rows: pa.RecordBatch, similarity: int) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
-    """The pairs of classes whose whole sets are similar enough."""
-    spark = docs.sparkSession
+def _whole_sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """``class, set`` for the rows of ``class, row``, whose documents hold these sets.
+
+    A bit table keeps the sets of other documents from being dealt out.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(bit_table(needed, "row"))
 
     @F.arrow_udf("array<bigint>")
-    def whole_set(column: pa.Array) -> pa.Array:
-        return pa.array([found.astype(np.int64) for found in shingle_sets(column)], pa.list_(pa.int64()))
+    def whole_set(text: pa.Array, row: pa.Array) -> pa.Array:
+        wanted = np.flatnonzero(passes(bits.value, row.to_numpy().astype(np.uint64)))
+        sets = [None] * len(text)
+        for i, found in zip(wanted, shingle_sets(text.take(pa.array(wanted))), strict=True):
+            sets[i] = found.astype(np.int64)
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    sets = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").select("row", whole_set("text", "row").alias("set"))
+    return sets.where("set IS NOT NULL").join(needed, "row").dropDuplicates(["class"]).select("class", "set")
+
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(members, "class")
-    needed = materialize(needed.select("class", "row"), new_work_dir(spark, "near-needed"))
-    sets = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(needed, "row").dropDuplicates(["class"])
-    sets = materialize(sets.select("class", whole_set(F.col("text")).alias("set")), new_work_dir(spark, "near-sets"))
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs of classes whose whole sets are similar enough."""
     one, other = (sets.select(F.col("class").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
-    links = pairs.join(one, "a").join(other, "b")
+    links = pairs.select("a", "b").join(one, "a").join(other, "b")
     return links.where(100 * both >= similarity * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
+def _members(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``class, row`` for the ends of the pairs."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "row"), "class")
+
+
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``doc_id, text``.
 
@@ -217,41 +239,41 @@ def _grouped(docs: DataFrame, similarity: int) -> DataFrame:
     """``doc_id, row, n, component, component_id`` for every row; the last two are null where a set is empty."""
     spark = docs.sparkSession
     ship_package(spark)
+    scratch = Scratch(spark, "near")
     docs = docs.select("doc_id", "text")
     profiles = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), _profiles(F.col("text")).alias("_"))
-    profiles = materialize(profiles.select("doc_id", "row", "_.*"), new_work_dir(spark, "near-profiles"))
+    profiles = scratch.keep("profiles", profiles.select("doc_id", "row", "_.*"))
     classes = profiles.where("n > 0").groupBy("class").agg(
         F.min("doc_id").alias("least_doc"), F.min("row").alias("row"), F.first("n").alias("n"), F.first("counts").alias("counts")
     )
-    classes = materialize(classes, new_work_dir(spark, "near-classes"))
+    classes = scratch.keep("classes", classes)
 
     frequent = profiles.select(F.explode("frequent").alias("key")).groupBy("key").count()
     late = frequent.orderBy(F.desc("count"), "key").limit(MOST_FREQUENT).collect()
     late = np.sort(np.array([r.key for r in late] or [0], dtype=np.int64).astype(np.uint64))
     leading = _leading_shingles(F.col("text"), spark.sparkContext.broadcast(late), similarity)
-    keys = materialize(docs.select(leading.alias("_")).select("_.*"), new_work_dir(spark, "near-keys"))
-    shared = _shared_keys(keys.select("class", "n", F.explode("keys").alias("key")), similarity)
-    shared = materialize(shared, new_work_dir(spark, "near-shared"))
-
-    # An original's shingles are in most of its copies, those of an edited copy in fewer: so the middle of a group shows.
-    popular = shared.groupBy("class").agg(F.avg(F.log("classes")).alias("popularity"))
-    end = F.struct("class", "n")
-    hubs = [F.min_by(end, F.xxhash64(F.lit(i), "class")) for i in range(CHANCE_HUBS)]
-    hubs = shared.join(popular, "class").groupBy("key").agg(
-        F.array_distinct(F.array(F.max_by(end, F.struct("popularity", "class")), *hubs)).alias("hubs")
-    )
-    stars = shared.join(hubs, "key").select("class", "n", F.explode("hubs").alias("other"))
-    similar = (100 * F.least("n", "other.n") >= similarity * F.greatest("n", "other.n")) & (F.col("class") != F.col("other.class"))
-    stars = stars.where(similar).select(F.least("class", "other.class").alias("a"), F.greatest("class", "other.class").alias("b"))
-    stars = materialize(_bounded(stars.distinct(), classes, similarity), new_work_dir(spark, "near-stars"))
-    links = materialize(_verified(stars, docs, classes, similarity), new_work_dir(spark, "near-links"))
+    keys = docs.select(leading.alias("_")).select("_.class", "_.n", F.explode("_.keys").alias("key"))
+    shared = scratch.keep("shared", _shared_keys(keys, similarity))
+
+    stars = scratch.keep("stars", _stars(shared, classes, similarity))
+    sets = scratch.keep("sets", _whole_sets(docs, _members(stars, classes)))
+    links = scratch.keep("first-links", _verified(stars.where("first"), sets, similarity))
+    under = links.groupBy(F.col("b").alias("class")).agg(F.min("a").alias("above"))
+    ends = [under.select(F.col("class").alias(c), F.col("above").alias(f"above_{c}")) for c in "ab"]
+    apart = F.coalesce("above_a", "a") != F.coalesce("above_b", "b")
+    others = stars.where("NOT first").join(ends[0], "a", "left").join(ends[1], "b", "left").where(apart)
+    links = links.unionByName(scratch.keep("links", _verified(others, sets, similarity)))
+    scratch.drop("sets")
 
     known = connected_components(links)
-    rows = search_groups(shared, known, similarity).join(classes.select("class", "counts"), "class")
+    rows = search_groups(shared, known, similarity, scratch).join(classes.select("class", "counts"), "class")
     rows = rows.repartition("key").sortWithinPartitions("key")
     more = rows.select("key", "class", "n", "counts", "component").mapInArrow(_search(similarity), _PAIRS).distinct()
-    more = materialize(more.join(stars, ["a", "b"], "left_anti"), new_work_dir(spark, "near-pairs"))
-    links = links.unionByName(_verified(more, docs, classes, similarity))
+    more = scratch.keep("pairs", more.join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
+    scratch.drop("shared", "stars", "apart", "blocks")
+    sets = scratch.keep("sets", _whole_sets(docs, _members(more, classes)))
+    links = scratch.keep("all-links", links.unionByName(_verified(more, sets, similarity)))
+    scratch.drop("sets", "pairs", "first-links", "links")
 
     grouped = classes.join(connected_components(links).withColumnRenamed("node", "class"), "class", "left").select(
         "class", "least_doc", F.coalesce("component", "class").alias("component")
@@ -264,10 +286,9 @@ def _grouped(docs: DataFrame, similarity: int) -> DataFrame:
 def _shared_keys(keys: DataFrame, similarity: int) -> DataFrame:
     """The rows of ``class, n, key`` whose key also belongs to another class of similar size, each once.
 
-    ``classes`` is the number of classes with the key.
+    ``classes`` is the number of classes with the key. Rows are dealt out once, by key; all else happens where they are then.
     """
-    several = keys.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most"))
-    shared = keys.join(several.where("least != most").select("key"), "key").distinct()
+    shared = keys.repartition("key").distinct()
     by_size = Window.partitionBy("key").orderBy("n")
     before, after = F.lag("n", 1, 0).over(by_size), F.lead("n").over(by_size)
     near = (100 * before >= similarity * F.col("n")) | F.coalesce(100 * F.col("n") >= similarity * after, F.lit(False))
@@ -275,22 +296,46 @@ def _shared_keys(keys: DataFrame, similarity: int) -> DataFrame:
     return counted.where("near").drop("near")
 
 
-def search_groups(shared: DataFrame, known: DataFrame, similarity: int) -> DataFrame:
+def _stars(shared: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
+    """Pairs ``a, b`` of each class and a few others that share a shingle with it, where their group counts allow a link.
+
+    An original's shingles are in most of its copies, those of an edited copy in fewer: so the middle of a group shows.
+    ``first`` marks one pair for each class ``b``, that with the likeliest original.
+    """
+    popular = shared.groupBy("class").agg(F.avg((1024 * F.log2("classes")).cast("long")).alias("popularity"))
+    end = F.struct("popularity", "class", "n")
+    rated = shared.join(popular, "class")
+    hubs = [F.min_by(end, F.xxhash64(F.lit(i), "class")) for i in range(CHANCE_HUBS)]
+    hubs = rated.groupBy("key").agg(F.array_distinct(F.array(F.max(end), *hubs)).alias("hubs"))
+    pairs = rated.join(hubs, "key").select(end.alias("one"), F.explode("hubs").alias("other"))
+    similar = 100 * F.least("one.n", "other.n") >= similarity * F.greatest("one.n", "other.n")
+    # Of a pair, a is the likelier original.
+    pairs = pairs.where(similar & (F.col("one.class") != F.col("other.class"))).select(
+        F.greatest("one", "other").alias("upper"), F.least("one", "other").alias("lower")
+    )
+    pairs = pairs.select(F.col("upper.class").alias("a"), F.col("upper.popularity").alias("popularity"), F.col("lower.class").alias("b"))
+    pairs = _bounded(pairs.distinct(), classes, similarity)
+    best = pairs.groupBy("b").agg(F.max(F.struct("popularity", "a")).alias("best"))
+    return pairs.join(best, "b").select("a", "b", (F.col("a") == F.col("best.a")).alias("first"))
+
+
+def search_groups(shared: DataFrame, known: DataFrame, similarity: int, scratch: Scratch) -> DataFrame:
     """``key, class, n, component``: groups of at most two blocks, in which all pairs not connected yet meet.
 
-    It takes rows of ``class, n, key, classes`` and the known components as ``node, component``.
+    It takes rows of ``class, n, key, classes`` and the known components as ``node, component``. What it writes is kept in
+    ``scratch`` as ``apart`` and ``blocks``.
     """
     rows = shared.join(known.withColumnRenamed("node", "class"), "class", "left").select(
         "key", "class", "n", "classes", F.coalesce("component", "class").alias("component")
     )
     apart = rows.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    rows = materialize(rows.join(apart.select("key"), "key"), new_work_dir(shared.sparkSession, "near-apart"))
+    rows = scratch.keep("apart", rows.join(apart.select("key"), "key"))
     out = ["key", "class", "n", "component"]
 
     # In order of components, a large one fills whole blocks, and those needn't be compared with each other.
     place = F.row_number().over(Window.partitionBy("key").orderBy("component", "n", "class")) - 1
     large = rows.where(F.col("classes") > BLOCK).withColumn("block", F.floor(place / BLOCK))
-    large = materialize(large.select(*out, "block"), new_work_dir(shared.sparkSession, "near-blocks"))
+    large = scratch.keep("blocks", large.select(*out, "block"))
     spans = large.groupBy("key", "block").agg(
         *[f(c).alias(f"{name}_{c}") for c in ("n", "component") for name, f in (("least", F.min), ("most", F.max))]
     )
@@ -322,7 +367,7 @@ def _bounded(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame
         classes.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("counts").alias(f"counts_{c}")) for c in "ab"
     )
     near = pairs.join(one, "a").join(other, "b")
-    return near.where(fits("counts_a", "counts_b", "n_a", "n_b")).select("a", "b")
+    return near.where(fits("counts_a", "counts_b", "n_a", "n_b")).select(pairs.columns)
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ and bounded, so they travel to every task, where exact cosine products with all
 nearest ``NEIGHBOURS`` vote with their label, weighted by similarity, and each label's votes are scaled to equal numbers.
 
 Learning: at most ``SLOTS`` documents per label. Labelled documents are dealt into slots by a hash of their text (so
-copies share a slot), and the least hash wins its slot.
+copies share a slot), and the least hash wins its slot. Only ids and hashes meet the labels; the winners' ids, few and
+bounded, then travel to the texts. Of neighbours that are equally near, which ones vote is settled by their order of hashes.
 
 Defined cases: a null or empty text has no features and gets the even score 0.5; rows without a label or with an unknown
 one teach nothing; if only one label was learned, it is the score of all; without labels every score is 0.5; repeated
@@ -42,13 +43,13 @@ def features(column: pa.Array) -> Iterator[np.ndarray]:
             end = min(last, row + _ROWS)
             text, offs = raw[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
             part, sizes = text.astype(np.uint32), np.diff(offs)
-            out = np.zeros((end - row, FEATURES), dtype=np.float32)
+            out = np.zeros((end - row, FEATURES + 1), dtype=np.float32)
             if len(part) > 2:
                 code = (part[:-2] << 16 | part[1:-1] << 8 | part[2:]) * np.uint32(2_654_435_761) >> np.uint32(21)
                 owner = np.repeat(np.arange(end - row, dtype=np.int64), sizes)
                 inside = owner[:-2] == owner[2:]
-                found = np.bincount((owner[:-2] * FEATURES + code)[inside], minlength=out.size)
-                out = np.sqrt(found.reshape(out.shape) / np.maximum(sizes - 2, 1)[:, None]).astype(np.float32)
+                found = np.bincount((owner[:-2] * FEATURES + code)[inside], minlength=len(out) * FEATURES)
+                out[:, :-1] = np.sqrt(found.reshape(-1, FEATURES) / np.maximum(sizes - 2, 1)[:, None])
                 out[:, -1] = np.sqrt(_doubled_words(text, offs))
             yield out
 
@@ -98,16 +99,17 @@ def _feature_column(text: Column) -> Column:
     return encoded(text)
 
 
-def learn_voters(labelled: DataFrame, slots: int = SLOTS) -> Voters:
-    """Voters from rows of ``text, quality``. At most ``2 * slots`` rows of features reach the driver."""
-    ship_package(labelled.sparkSession)
-    rows = labelled.where(F.col("quality").isin(0, 1) & (F.length("text") > 2)).select(
-        "quality", "text", F.xxhash64("text").alias("mark")
-    )
-    winners = rows.groupBy("quality", F.pmod("mark", F.lit(slots)).alias("slot")).agg(F.min("mark").alias("mark"))
-    chosen = rows.join(winners.drop("slot"), ["quality", "mark"]).dropDuplicates(["quality", "mark"])
-    found = sorted(chosen.select("mark", "quality", _feature_column(F.col("text")).alias("row")).collect())
-    table = np.array([np.frombuffer(r.row, dtype=np.float32) for r in found]).reshape(-1, FEATURES)
+def learn_voters(docs: DataFrame, labels: DataFrame, slots: int = SLOTS) -> Voters:
+    """Voters from rows of ``doc_id, text`` and of ``doc_id, quality``. At most ``2 * slots`` rows of features reach the driver."""
+    ship_package(docs.sparkSession)
+    marked = docs.where(F.length("text") > 2).select("doc_id", F.xxhash64("text").alias("mark"))
+    known = marked.join(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "doc_id")
+    winners = known.groupBy("quality", F.pmod("mark", F.lit(slots)).alias("slot")).agg(F.min(F.struct("mark", "doc_id")).alias("_"))
+    winners = winners.select("quality", "_.*")  # at most 2 * slots rows
+    texts = docs.select("doc_id", "text").withColumn("mark", F.xxhash64("text")).join(F.broadcast(winners), ["doc_id", "mark"])
+    chosen = texts.dropDuplicates(["quality", "mark"]).select("mark", "quality", _feature_column(F.col("text")).alias("row"))
+    found = sorted(chosen.collect())
+    table = np.array([np.frombuffer(r.row, dtype=np.float32) for r in found]).reshape(-1, FEATURES + 1)
     labels = np.array([r.quality for r in found], dtype=np.int8)
     weights = np.log((1 + len(table)) / (1 + (table > 0).sum(axis=0))).astype(np.float32) + 1
     table = table * weights
@@ -135,7 +137,7 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
     held_out = fold("doc_id", 4) == 2
-    voters = learn_voters(docs.where(~held_out).join(labels, "doc_id"))
+    voters = learn_voters(docs.where(~held_out), labels)
     return docs.select("doc_id", held_out.alias("held_out"), scored(spark, F.col("text"), voters).alias("score")).select(
         "doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

@@ -27,13 +27,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronovec.llm.bits import bit_table, passes
 from chronovec.llm.suffixes import equal_windows
 from chronovec.llm.texts import PartHashes, blocks, mix, read_documents, text_bytes
 from chronovec.session import materialize, new_work_dir, ship_package
 
 WIDTH = 100
 ANCHOR, LONG_ANCHOR = 32, 84
-FILTER_BITS = 28
 SORTED_BYTES = 100_000
 CROWDED = 1_000  # any number gives the same result
 _PLACE_BITS = np.uint64(28)
@@ -101,24 +101,6 @@ def _anchors(text: Column) -> Column:
     return anchors(text)
 
 
-def _filter(anchors: DataFrame) -> np.ndarray:
-    """A bit for each of these anchors, at the place its leading ``FILTER_BITS`` bits name.
-
-    Its size is fixed (32 MB). Anchors that fall on a set bit by chance are sorted out later.
-    """
-    cell = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words = anchors.select(F.shiftright(cell, 6).alias("word"), F.lit(1).cast("long").alias("one"), (cell % 64).cast("int").alias("bit"))
-    words = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint64)
-    return out
-
-
-def _passes(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    cells = anchors >> np.uint64(64 - FILTER_BITS)
-    return (bits[(cells >> np.uint64(6)).astype(np.int64)] >> (cells & np.uint64(63)) & np.uint64(1)) == 1
-
-
 def _cut_strings(shared, crowded) -> object:
     """Rows ``anchor, row, doc_id, begin, string`` of all runs whose anchor may be shared, and whether it is crowded.
 
@@ -130,7 +112,7 @@ def _cut_strings(shared, crowded) -> object:
         for batch in batches:
             rows, ids = batch["row"].to_numpy(), batch["doc_id"].to_numpy()
             for first, part, offs, (anchors, owner, begin, end), again in _runs(batch["text"]):
-                hit = _passes(bits, anchors)
+                hit = passes(bits, anchors)
                 own_repeats = np.flatnonzero(again)
                 fresh = np.ones(len(own_repeats), dtype=bool)  # runs side by side are removed as one part
                 fresh[1:] = (np.diff(own_repeats) > 1) | (np.diff(owner[own_repeats]) > 0)
@@ -151,7 +133,7 @@ def _cut_strings(shared, crowded) -> object:
                         pa.array(begin[chosen] - offs[own]),
                         pa.array(end[chosen] - begin[chosen]),
                         pa.array(strings, pa.binary()),
-                        pa.array(_passes(crowds, anchors[chosen])),
+                        pa.array(passes(crowds, anchors[chosen])),
                     ],
                     names=["anchor", "row", "doc_id", "begin", "size", "string", "crowded"],
                 )
@@ -233,7 +215,7 @@ def _counts(shared=None) -> object:
             raw = np.frombuffer(b"".join(strings), dtype=np.uint8)
             found, _, begin, end = anchored_runs(raw, np.cumsum([0, *map(len, strings)]), LONG_ANCHOR)
             if shared is not None:
-                kept = _passes(shared.value, found)
+                kept = passes(shared.value, found)
                 steps = np.zeros(len(raw) + 1, dtype=np.int64)
                 np.add.at(steps, begin[kept], 1)
                 np.add.at(steps, end[kept] - WIDTH + 1, -1)
@@ -254,7 +236,7 @@ def _cut_stretches(shared, longest: bool) -> object:
                 continue
             strings = batch["string"].to_pylist()
             hashes, owner, within = _windows(strings)
-            chosen = np.flatnonzero(_passes(shared.value, hashes))
+            chosen = np.flatnonzero(passes(shared.value, hashes))
             new = np.ones(len(chosen), dtype=bool)
             if longest:
                 new[1:] = (np.diff(chosen) > 1) | (np.diff(owner[chosen]) > 0)
@@ -312,7 +294,7 @@ def _compared_by_window(strings: DataFrame) -> DataFrame:
     shared = None
     for _ in ("long anchors", "windows"):
         counts = strings.mapInArrow(_counts(shared), "anchor long, times long").groupBy("anchor").agg(F.sum("times").alias("times"))
-        shared = strings.sparkSession.sparkContext.broadcast(_filter(counts.where("times > 1")))
+        shared = strings.sparkSession.sparkContext.broadcast(bit_table(counts.where("times > 1"), "anchor"))
     removed, first = _settle(strings.mapInArrow(_cut_stretches(shared, True), _STRINGS))
     windows = first.mapInArrow(_cut_stretches(shared, False), _STRINGS).repartition("anchor").sortWithinPartitions(*_ORDER)
     return removed.unionByName(windows.mapInArrow(_later_copies, "row long, begin long, end long"))
@@ -395,7 +377,7 @@ def shared_strings(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     anchors = docs.select(F.explode(_anchors(F.col("text"))).alias("anchor")).groupBy("anchor").count().where("count > 1")
     anchors = materialize(anchors, new_work_dir(spark, "repeat-anchors"))
-    shared, crowded = (spark.sparkContext.broadcast(_filter(a)) for a in (anchors, anchors.where(F.col("count") > CROWDED)))
+    shared, crowded = (spark.sparkContext.broadcast(bit_table(a, "anchor")) for a in (anchors, anchors.where(F.col("count") > CROWDED)))
     rows = docs.select(
         F.xxhash64("doc_id", "text").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"), "text"
     )

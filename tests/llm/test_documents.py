@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chronovec.llm import encoding, fertility, language, merges, mixing, near_duplicates, quality, repeats, sharding, token_counts
+from chronovec.session import Scratch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, row string, `key` long, score string"
@@ -86,7 +87,7 @@ def test_only_classes_that_are_not_connected_yet_are_searched(spark, monkeypatch
     known = spark.createDataFrame([(i, 0) for i in range(200)], "node long, component long")
     shared = spark.createDataFrame(shared, "class long, n long, key long, classes long")
     groups = defaultdict(set)
-    for r in near_duplicates.search_groups(shared, known, 75).collect():
+    for r in near_duplicates.search_groups(shared, known, 75, Scratch(spark, "near")).collect():
         groups[r.key].add(r["class"])
     assert max(map(len, groups.values())) <= 20
     assert {i for group in groups.values() if 200 in group for i in group} == set(range(201))
@@ -226,6 +227,23 @@ def test_mix_reaches_targets_below_their_caps(docs, rows):
     assert taken.where("taken > 2 * size").count() == 0
     assert _counted(taken) == _counted(mixing.repeat_counts(docs))
     assert mixing.mix(docs).columns == docs.columns
+    assert mixing.mix(docs).count() == taken.agg(F.sum("copies")).first()[0]
+
+
+def test_each_source_takes_the_seed_nearest_to_its_target(spark):
+    pick = random.Random(4)
+    rows = [(i, "w " * int(10 ** pick.uniform(0, 4)), f"s{i % 4}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    by_source = lambda frame: frame.join(docs.drop("text"), "doc_id").groupBy("source").agg(F.sum("taken"), F.first("target"))
+    off = {r[0]: abs(r[1] - r[2]) for r in by_source(mixing.repeat_counts(docs)).collect()}
+    hashed = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("h"))
+    targets = mixing.source_targets(hashed).collect()
+    rate = F.coalesce(*[F.when(F.col("source") == r.source, F.lit(r.target / r.source_size)) for r in targets])
+    for seed in range(mixing.SEEDS):
+        taken = hashed.groupBy("source").agg(F.sum(F.col("size") * mixing.copies(rate, F.col("h"), seed=seed)).alias("taken")).collect()
+        for r in taken:
+            target = next(t.target for t in targets if t.source == r.source)
+            assert off[r.source] <= abs(r.taken - target) + 1e-6
 
 
 def test_shards_are_near_equal_and_slots_gapless(docs, rows):
@@ -250,11 +268,29 @@ def test_language_and_quality_are_learned_from_labels(spark):
     found = language.identify(table.where("doc_id >= 80").select("doc_id", "text").unionByName(probes), known).collect()
     assert all(r.lang_pred == ("en", "fr")[r.doc_id % 2] for r in found if r.doc_id >= 80)
     assert Counter(r.lang_pred for r in found if r.doc_id < 80) == Counter({"und": 3, "fr": 1, "en": 1})
-    voters = quality.learn_voters(table.where("doc_id < 80"))
+    voters = quality.learn_voters(table.where("doc_id < 80"), table)
     scores = table.where("doc_id >= 80").select("quality", quality.scored(spark, F.col("text"), voters).alias("s")).collect()
     assert all((r.s >= 0.7) == (r.quality == 1) for r in scores)
 
 
+def test_texts_between_two_languages_are_rejected_at_any_length():
+    known = {"en": b"the thing was here with them", "fr": b"le chose etait ici avec eux"}
+    for text in ("qwx", "qwx " * 200):
+        assert language.judge(text, tuple(known), tuple(known.values()))[2]
+    assert not language.judge("the thing was here", tuple(known), tuple(known.values()))[2]
+
+
+def test_quality_has_a_score_for_odd_texts(spark):
+    rows = [(1, None), (2, ""), (3, "some text of words"), (3, "some text of words"), (None, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for labels in ([], [(3, 1)], [(3, 1), (3, 1), (None, 0), (2, 7)]):
+        voters = quality.learn_voters(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+        scores = [r[0] for r in docs.select(quality.scored(spark, F.col("text"), voters)).collect()]
+        assert scores[:2] == [0.5, 0.5] and all(0 <= s <= 1 for s in scores) and scores[2] == scores[3]
+        assert not labels or scores[2] > 0.5
+    assert docs.limit(0).select(quality.scored(spark, F.col("text"), voters)).count() == 0
+
+
 def test_documents_without_any_known_language_are_kept(spark):
     rows = [(1, "a text", None), (2, "12 34", None), (3, None, None), (4, "漢字", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
