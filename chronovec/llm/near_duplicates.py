@@ -35,6 +35,7 @@ LEAF = 64
 BLOCK = 4_096  # any number gives the same links
 FULL = 255  # counts are kept in a byte; this one stands for any number from it on
 FREQUENT_IN_BATCH = 8
+SETS = 500  # whole sets in memory at once
 CHANCE_HUBS = 4  # any number gives the same links
 MOST_FREQUENT = 200_000  # shingles put last; any number gives the same links
 _PAIRS = "a long, b long"
@@ -190,16 +191,16 @@ def _whole_sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
     """
     bits = docs.sparkSession.sparkContext.broadcast(bit_table(needed, "row"))
 
-    @F.arrow_udf("array<bigint>")
-    def whole_set(text: pa.Array, row: pa.Array) -> pa.Array:
-        wanted = np.flatnonzero(passes(bits.value, row.to_numpy().astype(np.uint64)))
-        sets = [None] * len(text)
-        for i, found in zip(wanted, shingle_sets(text.take(pa.array(wanted))), strict=True):
-            sets[i] = found.astype(np.int64)
-        return pa.array(sets, pa.list_(pa.int64()))
-
-    sets = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").select("row", whole_set("text", "row").alias("set"))
-    return sets.where("set IS NOT NULL").join(needed, "row").dropDuplicates(["class"]).select("class", "set")
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = np.flatnonzero(passes(bits.value, batch["row"].to_numpy().astype(np.uint64)))
+            for first in range(0, len(wanted), SETS):
+                some = batch.take(pa.array(wanted[first : first + SETS]))
+                found = [hashes.astype(np.int64) for hashes in shingle_sets(some["text"])]
+                yield pa.RecordBatch.from_arrays([some["row"], pa.array(found, pa.list_(pa.int64()))], names=["row", "set"])
+
+    sets = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").mapInArrow(whole_sets, "row long, set array<bigint>")
+    return sets.join(needed, "row").dropDuplicates(["class"]).select("class", "set")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
