@@ -17,7 +17,7 @@ from chronovec.operators import draws as draw_ops
 from chronovec.operators import metrics as met
 from chronovec.operators.vectors import init_embeddings as init_vectors
 from chronovec.operators.vectors import knn_l2 as knn
-from chronovec.operators.vectors import lookup_vectors
+from chronovec.operators.vectors import lookup_vectors, sum_vectors_dense
 from chronovec.session import materialize, new_work_dir, work_root
 from chronovec.sources.models import checkpoint_layers, checkpoint_vectors, layers_to_numpy
 from chronovec.sources.tables import read_table
@@ -330,6 +330,27 @@ def restore_best_embeddings(spark: SparkSession, data_dir: str, run_id: str = RU
     )
 
 
+def similar_authors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each author the ``k`` others whose timelines lie nearest, by the mean of their token vectors.
+
+    Rare tokens count more: a token row weighs its inverse frequency.
+    """
+    from chronovec.jobs.posts import post_tokens
+    from chronovec.operators.cells import nearest_entities
+
+    best = restore_best_embeddings(spark, data_dir)
+    target = best.where(F.col("matrix") == "target").select("token_id", F.col("vector").cast("array<double>").alias("vector"))
+    weights = post_tokens(spark, data_dir).groupBy("entity_id", "token_id").agg(F.sum("inv_freq").alias("weight"))
+    weights = materialize(weights, new_work_dir(spark, "author-tokens"))
+    total = weights.groupBy("entity_id").agg(F.sum("weight").alias("total"))
+    found = lookup_vectors(weights.join(total, "entity_id"), target, "token_id")
+    means = sum_vectors_dense(
+        found.withColumn("share", F.col("weight") / F.col("total")), ["entity_id"], "vector", weight_col="share"
+    )
+    found = nearest_entities(means.select(F.col("entity_id").alias("id"), "vector"), k)
+    return found.select(F.col("query_id").alias("entity_id"), "rank", "neighbor_id", "sq_dist")
+
+
 RESTORE_BEST_EMBEDDINGS_SQL = f"""
 WITH h AS (SELECT DISTINCT run_id, step, value FROM fit_history
            WHERE run_id = '{RUN}' AND split = 'val' AND metric = 'loss' AND value IS NOT NULL AND step IS NOT NULL),

@@ -18,6 +18,7 @@ from chronovec.operators import sequences as seq_ops
 from chronovec.operators import split as split_ops
 from chronovec.operators import tokens as tok_ops
 from chronovec.plans.posts import TOKEN_COLUMNS, post_token_events, prepare_post_splits, prepare_post_tokens
+from chronovec.plans.split_store import SplitStore
 from chronovec.session import materialize, new_work_dir
 from chronovec.sources import posts as post_src
 from chronovec.sources.splits import concat_splits, read_split
@@ -320,6 +321,16 @@ def read_stored_splits(spark: SparkSession, data_dir: str, split: str = "train")
     return read_split(spark, path, split).select(*TOKEN_COLUMNS, "split")
 
 
+def extend_post_splits(spark: SparkSession, data_dir: str, cutoff: str = "2009-05-01 00:00:00") -> DataFrame:
+    """Store the posts from before ``cutoff`` by split, then add the others as a second delivery; known authors stay put."""
+    records = post_records(spark, data_dir, quarantine=True)
+    store = SplitStore(spark, new_work_dir(spark, "growing-splits"))
+    before = F.col("ts") < F.lit(cutoff).cast("timestamp_ntz")
+    for delivery in (records.where(before), records.where(~before)):
+        store.add(delivery, word_pieces(spark, data_dir))
+    return store.read()
+
+
 def concat_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three stored splits unioned back into one table."""
     path = _stored_splits(spark, data_dir)

@@ -21,17 +21,17 @@ def split_sizes(n: int, train_size: float = 0.8) -> tuple[int, int, int]:
 
 
 def split_by_entity(
-    df: DataFrame, train_size: float = 0.8, seed: int = 42, entity_col: str = "entity_id"
+    df: DataFrame, train_size: float = 0.8, seed: int = 42, entity_col: str = "entity_id", allow_empty: bool = False
 ) -> DataFrame:
     """One row per distinct entity with its ``split``; no entity spans two splits.
 
     Entities are ordered by a keyed uniform of seed and entity (a seeded shuffle that does not depend on
-    partitioning) and cut at the exact sizes of :func:`split_sizes`. An empty split raises.
+    partitioning) and cut at the exact sizes of :func:`split_sizes`. An empty split raises unless ``allow_empty``.
     """
     entities = df.select(entity_col).where(F.col(entity_col).isNotNull()).distinct()
     n = entities.count()
     n_train, n_val, n_test = split_sizes(n, train_size)
-    if min(n_train, n_val, n_test) < 1:
+    if min(n_train, n_val, n_test) < 1 and not allow_empty:
         raise ValueError(f"{n} entities cannot fill three splits: sizes {n_train}/{n_val}/{n_test}")
     shuffled = entities.withColumn("_u", keyed.uniform(seed, "split", F.col(entity_col)))
     ranked = global_rank(shuffled, ["_u", entity_col], "_rank")

@@ -153,7 +153,7 @@ def sum_vectors_dense(df: DataFrame, key_cols: list[str], vec_col: str, out_col:
     return parts.withColumnRenamed(vec_col, out_col)
 
 
-def _exact_topk(queries: np.ndarray, qids: np.ndarray, base: np.ndarray, bids: np.ndarray, k: int):
+def exact_topk(queries: np.ndarray, qids: np.ndarray, base: np.ndarray, bids: np.ndarray, k: int):
     """Top ``k`` base rows per query by exact squared distance, ties by id; yields (qid, id, dist) arrays."""
     qn = (queries * queries).sum(1)
     bn = (base * base).sum(1)
@@ -217,7 +217,7 @@ def knn_l2(
             qi, qm = shared.value
             step = max(1, 2_000_000 // max(1, base.shape[0]))
             for s in range(0, len(qi), step):
-                a, bb, d = _exact_topk(qm[s:s + step], qi[s:s + step], base, bids, k)
+                a, bb, d = exact_topk(qm[s:s + step], qi[s:s + step], base, bids, k)
                 yield pd.DataFrame({"query_id": a, "token_id": bb, "sq_dist": d})
 
         cand = vectors.select("token_id", "vector").mapInPandas(
