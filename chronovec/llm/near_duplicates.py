@@ -35,12 +35,18 @@ LEAF = 64
 BLOCK = 4_096  # any number gives the same links
 FULL = 255  # counts are kept in a byte; this one stands for any number from it on
 FREQUENT_IN_BATCH = 8
+FINE_GROUPS = 4_096  # for a closer bound, as long texts fill all of the first ones
 SETS = 500  # whole sets in memory at once
 CHANCE_HUBS = 4  # any number gives the same links
 MOST_FREQUENT = 200_000  # shingles put last; any number gives the same links
 _PAIRS = "a long, b long"
 
 
+def _class(hashes: np.ndarray) -> int | None:
+    """One number for a set; none for an empty one."""
+    return int(mix(hashes + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64)) if len(hashes) else None
+
+
 def _profiles(text: Column) -> Column:
     """A text's class, set size and group counts; and with a batch's last row, what many of its texts share."""
 
@@ -48,7 +54,7 @@ def _profiles(text: Column) -> Column:
     def profile(column: pa.Array) -> pa.Array:
         classes, sizes, counts, heads = [], [], [], []
         for found in shingle_sets(column):
-            classes.append(int(mix(found + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64)) if len(found) else None)
+            classes.append(_class(found))
             sizes.append(len(found))
             filled = np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
             counts.append(np.minimum(filled, FULL).astype(np.uint8).tobytes())
@@ -80,7 +86,7 @@ def _leading_shingles(text: Column, last_ones, similarity: int) -> Column:
         for column in columns:
             classes, sizes, keys = [], [], []
             for found in shingle_sets(column):
-                classes.append(int(mix(found + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64)) if len(found) else None)
+                classes.append(_class(found))
                 sizes.append(len(found))
                 if classes[-1] in seen:
                     keys.append(None)
@@ -184,30 +190,39 @@ def _pairs_of(rows: pa.RecordBatch, similarity: int) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
-def _whole_sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
-    """``class, set`` for the rows of ``class, row``, whose documents hold these sets.
+def _whole_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``class, n, counts, set`` of at least the classes of these ``row``s, with counts in ``FINE_GROUPS`` groups.
 
-    A bit table keeps the sets of other documents from being dealt out.
+    A bit table keeps most other documents' sets from being dealt out.
     """
-    bits = docs.sparkSession.sparkContext.broadcast(bit_table(needed, "row"))
+    bits = docs.sparkSession.sparkContext.broadcast(bit_table(rows, "row"))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = np.flatnonzero(passes(bits.value, batch["row"].to_numpy().astype(np.uint64)))
             for first in range(0, len(wanted), SETS):
-                some = batch.take(pa.array(wanted[first : first + SETS]))
-                found = [hashes.astype(np.int64) for hashes in shingle_sets(some["text"])]
-                yield pa.RecordBatch.from_arrays([some["row"], pa.array(found, pa.list_(pa.int64()))], names=["row", "set"])
-
-    sets = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").mapInArrow(whole_sets, "row long, set array<bigint>")
-    return sets.join(needed, "row").dropDuplicates(["class"]).select("class", "set")
+                found = [hashes for hashes in shingle_sets(batch["text"].take(pa.array(wanted[first : first + SETS]))) if len(hashes)]
+                fine = [np.bincount((h >> np.uint64(8) & np.uint64(FINE_GROUPS - 1)).astype(np.int64), minlength=FINE_GROUPS) for h in found]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([_class(hashes) for hashes in found], pa.int64()),
+                        pa.array([len(hashes) for hashes in found], pa.int64()),
+                        pa.array([np.minimum(counts, FULL).astype(np.uint8).tobytes() for counts in fine], pa.binary()),
+                        pa.array([hashes.astype(np.int64) for hashes in found], pa.list_(pa.int64())),
+                    ],
+                    names=["class", "n", "counts", "set"],
+                )
+
+    sets = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text")
+    return sets.mapInArrow(whole_sets, "class long, n long, counts binary, set array<bigint>").dropDuplicates(["class"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs of classes whose whole sets are similar enough."""
+    """The pairs of classes whose whole sets are similar enough. Only those that finer counts allow are brought together."""
+    near = materialize(_bounded(pairs.select("a", "b"), sets, similarity), new_work_dir(pairs.sparkSession, "near-bounded"))
     one, other = (sets.select(F.col("class").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
-    links = pairs.select("a", "b").join(one, "a").join(other, "b")
+    links = near.join(one, "a").join(other, "b")
     return links.where(100 * both >= similarity * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
@@ -361,8 +376,13 @@ def _bounded(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame
 
     @F.arrow_udf("boolean")
     def fits(one: pa.Array, other: pa.Array, size: pa.Array, other_size: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(c.to_pylist()), dtype=np.uint8).reshape(-1, GROUPS) for c in (one, other))
-        return pa.array(_may_link(a, b, size.to_numpy(), other_size.to_numpy(), similarity))
+        found = [np.zeros(0, dtype=bool)]
+        for first in range(0, len(one), SETS):
+            counts = [c.slice(first, SETS) for c in (one, other)]
+            a, b = (np.frombuffer(b"".join(c.to_pylist()), dtype=np.uint8).reshape(len(c), -1) for c in counts)
+            sizes = [c.slice(first, SETS).to_numpy() for c in (size, other_size)]
+            found.append(_may_link(a, b, *sizes, similarity))
+        return pa.array(np.concatenate(found))
 
     one, other = (
         classes.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("counts").alias(f"counts_{c}")) for c in "ab"
