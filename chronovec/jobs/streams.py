@@ -80,8 +80,6 @@ SELECT patient_key AS entity_id, visit_id AS record_id, seq AS pos,
        CAST(date_sub('second', TIMESTAMP '2015-01-01 00:00:00', visit_time) AS DOUBLE) / 86400.0 AS time,
        outcome AS label, lower(trim(code)) AS token
 FROM r WHERE code IS NOT NULL AND trim(code) <> ''
-QUALIFY row_number() OVER (PARTITION BY visit_id, seq ORDER BY recorded_at, patient_key, lower(trim(code)),
-                           outcome NULLS FIRST, visit_time) = 1
 """
 
 

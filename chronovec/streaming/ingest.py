@@ -110,7 +110,7 @@ def read_visit_code_counts(spark: SparkSession, store: str) -> DataFrame:
 def ingest_visit_tokens(spark: SparkSession, source: str, store: str, files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Append normalised code tokens of the feed to the token table, one folder per micro-batch.
 
-    A batch that is run again replaces its folder. :func:`read_visit_tokens` settles rows that claim one place.
+    A batch that is run again replaces its folder.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -121,7 +121,6 @@ def ingest_visit_tokens(spark: SparkSession, source: str, store: str, files_per_
             days_since(F.lit(VISIT_ORIGIN).cast("timestamp_ntz"), F.col("visit_time")).alias("time"),
             F.col("outcome").alias("label"),
             "token",
-            F.col("recorded_at").alias("arrived"),
         )
         out.write.mode("overwrite").parquet(f"{store}/tokens/batch={batch_id}")
 
@@ -129,10 +128,8 @@ def ingest_visit_tokens(spark: SparkSession, source: str, store: str, files_per_
 
 
 def read_visit_tokens(spark: SparkSession, store: str) -> DataFrame:
-    """The appended tokens, one for each place in a visit: the first to arrive, ties by patient, token and label."""
-    first = F.min(F.struct("arrived", "entity_id", "token", "label", "time")).alias("first")
-    rows = spark.read.parquet(f"{store}/tokens").groupBy("record_id", "pos").agg(first)
-    return rows.select("first.entity_id", "record_id", "pos", "first.time", "first.label", "first.token")
+    """The appended tokens. Different rows that claim one place in a visit all stay."""
+    return spark.read.parquet(f"{store}/tokens").select("entity_id", "record_id", "pos", "time", "label", "token")
 
 
 def ingest_post_token_counts(spark: SparkSession, source: str, vocab: DataFrame, store: str) -> None:
