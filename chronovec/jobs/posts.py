@@ -180,11 +180,12 @@ ORDER BY record_id, entity_id, time, text LIMIT 100
 def read_post_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export as headerless quoted CSV, then read it back with the fixed schema.
 
-    The round trip proves that quotes, trailing backslashes, newlines and non-ASCII text survive the CSV reader.
+    The round trip proves that quotes, trailing backslashes, newlines and non-ASCII text survive. Each file is read by
+    many tasks.
     """
     path = new_work_dir(spark, "post-csv")
     post_src.write_post_csv(raw_posts(spark, data_dir), path)
-    return post_src.read_post_csv(spark, path)
+    return post_src.read_large_post_csv(spark, path)
 
 
 READ_POST_CSV_EXPORT_SQL = "SELECT label, ids, date, flag, user_name, text FROM raw_posts"

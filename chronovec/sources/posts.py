@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronovec.functions.text import days_since, parse_event_time, recode_label
+from chronovec.sources.quoted_lines import quoted_records
 
 POST_SCHEMA = T.StructType(
     [
@@ -43,26 +44,18 @@ def read_post_export(spark: SparkSession, path: str) -> DataFrame:
     return by_position(spark.read.parquet(path))
 
 
-def read_post_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:
-    """Read a headerless, fully quoted post export.
+CSV_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": EMPTY_MARKER,
+}
 
-    A quote inside a field is doubled, so the escape character is the quote itself: the default backslash escape
-    would corrupt a field ending in a backslash. Records may span lines. A malformed row, such as a non-integer
-    label, fails the read instead of turning into nulls.
-    """
-    df = (
-        spark.read.schema(POST_SCHEMA)
-        .option("header", "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", str(multi_line).lower())
-        .option("encoding", encoding)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("emptyValue", EMPTY_MARKER)
-        .csv(path)
-    )
+
+def _unmark_empty(df: DataFrame) -> DataFrame:
+    """Turn the marker of quoted empty fields back into the empty string."""
     strings = [f.name for f in POST_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
     return df.select(
         *[F.when(F.col(c) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(c)).alias(c) if c in strings else F.col(c)
@@ -70,6 +63,26 @@ def read_post_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", multi
     )
 
 
+def read_post_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:
+    """Read a headerless, fully quoted post export.
+
+    A quote inside a field is doubled, so the escape character is the quote itself: the default backslash escape
+    would corrupt a field ending in a backslash. Records may span lines, for which each file is read by one task;
+    :func:`read_large_post_csv` spreads a file over many. A malformed row, such as a non-integer label, fails the read
+    instead of turning into nulls.
+    """
+    reader = spark.read.schema(POST_SCHEMA).options(**CSV_OPTIONS)
+    reader = reader.option("header", "false").option("multiLine", str(multi_line).lower()).option("encoding", encoding)
+    return _unmark_empty(reader.csv(path))
+
+
+def read_large_post_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """The rows of :func:`read_post_csv`, each file read by many tasks even where records span lines."""
+    records = quoted_records(spark, path, encoding)
+    parsed = records.select(F.from_csv("record", F.lit(POST_SCHEMA.toDDL()), CSV_OPTIONS).alias("post"))
+    return _unmark_empty(parsed.select("post.*"))
+
+
 def csv_field(col) -> "F.Column":
     """One CSV field: the value in double quotes with inner quotes doubled; null as an empty unquoted field."""
     text = F.col(col).cast("string")
