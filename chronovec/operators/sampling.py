@@ -3,7 +3,8 @@
 Every draw is an aggregate. The row with the least ``-log(u) / w`` over a group is a draw in proportion to ``w``
 (an exponential race), so a weighted choice is a ``min_by`` that Spark combines map-side; a long timeline is
 never gathered into one task or one array. Each target is chosen first and joined back to its own entity's rows,
-which costs one pass over the timeline per draw and never builds all pairs of a timeline.
+which costs one pass over the timeline per draw and never builds all pairs of a timeline. The rows of an entity with a
+large share of all events are spread over tasks in these joins.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronovec.functions import keyed
+from chronovec.operators.heavy import join_spread
 from chronovec.operators.ranking import global_rank
 
 _TARGET_FIELDS = ["record_id", "pos", "time", "token_id"]
@@ -48,7 +50,7 @@ def _log_kernel(dt: Column, sigma: float) -> Column:
     return -(dt * dt) / F.lit(2.0 * sigma * sigma) - F.lit(math.log(sigma * math.sqrt(2.0 * math.pi)))
 
 
-def _join_targets(tokens: DataFrame, targets: DataFrame, entity_col: str) -> DataFrame:
+def _join_targets(tokens: DataFrame, targets: DataFrame, entity_col: str, *extra: str) -> DataFrame:
     t = targets.select(
         entity_col,
         "draw",
@@ -56,8 +58,9 @@ def _join_targets(tokens: DataFrame, targets: DataFrame, entity_col: str) -> Dat
         F.col("pos").alias("_t_pos"),
         F.col("time").alias("_t_time"),
         F.col("token_id").alias("target"),
+        *extra,
     )
-    return tokens.join(t, entity_col)
+    return join_spread(tokens, t, entity_col, ["record_id", "pos"])
 
 
 def time_kernel_weights(
@@ -65,17 +68,18 @@ def time_kernel_weights(
 ) -> DataFrame:
     """Gaussian closeness of every event of an entity to its target: ``dt``, ``log_w`` and normalised ``prob``.
 
-    ``prob`` is computed from ``log_w - max(log_w)``, so it stays finite where every weight underflows. The
-    per-target maximum and sum are grouped aggregates joined back, not windows, so a long timeline is summed
-    in parallel.
+    ``prob`` is computed from ``log_w - max(log_w)``, so it stays finite where every weight underflows. The maximum and
+    the sum are aggregates attached to the targets, not windows, so a long timeline is summed in parallel.
     """
-    x = _join_targets(tokens, targets, entity_col)
-    x = x.withColumn("dt", F.col("time") - F.col("_t_time")).withColumn("log_w", _log_kernel(F.col("dt"), sigma))
     keys = [entity_col, "draw"]
-    peak = x.groupBy(*keys).agg(F.max("log_w").alias("_peak"))
-    x = x.join(peak, keys).withColumn("_rel", F.exp(F.col("log_w") - F.col("_peak")))
-    total = x.groupBy(*keys).agg(F.sum("_rel").alias("_total"))
-    return x.join(total, keys).withColumn("prob", F.col("_rel") / F.col("_total")).drop("_peak", "_rel", "_total")
+    log_w = _log_kernel(F.col("time") - F.col("_t_time"), sigma)
+    relative = F.exp(log_w - F.col("_peak"))
+    peak = _join_targets(tokens, targets, entity_col).groupBy(*keys).agg(F.max(log_w).alias("_peak"))
+    targets = targets.join(peak, keys)
+    total = _join_targets(tokens, targets, entity_col, "_peak").groupBy(*keys).agg(F.sum(relative).alias("_total"))
+    x = _join_targets(tokens, targets.join(total, keys), entity_col, "_peak", "_total")
+    x = x.withColumn("dt", F.col("time") - F.col("_t_time")).withColumn("log_w", log_w)
+    return x.withColumn("prob", relative / F.col("_total")).drop("_peak", "_total")
 
 
 def sample_time_context(
@@ -113,7 +117,7 @@ def timeline_positions(tokens: DataFrame, entity_col: str = "entity_id") -> Data
     ranked = global_rank(tokens, [entity_col, "time", "record_id", "pos"], "_g")
     bounds = ranked.groupBy(entity_col).agg(F.min("_g").alias("_g0"), F.count(F.lit(1)).alias("n_events"))
     return (
-        ranked.join(bounds, entity_col)
+        join_spread(ranked, bounds, entity_col, ["record_id", "pos"])
         .withColumn("tpos", F.col("_g") - F.col("_g0") + F.lit(1))
         .drop("_g", "_g0")
     )
