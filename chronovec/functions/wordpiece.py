@@ -41,15 +41,19 @@ def split_words(text: str) -> list[str]:
     return out
 
 
-def encode_word(word: str, vocab: dict[str, int], unk_id: int, max_chars: int = 100) -> list[int]:
-    """Greedy longest-first cover of one word."""
+def encode_word(word: str, vocab: dict[str, int], unk_id: int, max_chars: int = 100, longest: int | None = None) -> list[int]:
+    """Greedy longest-first cover of one word.
+
+    With ``longest``, the length of the longest vocabulary entry, no longer piece is tried, so the work grows with the length
+    of the word and not with its square.
+    """
     if len(word) > max_chars:
         return [unk_id]
     ids: list[int] = []
     start = 0
     n = len(word)
     while start < n:
-        end = n
+        end = n if longest is None else min(n, start + longest)
         found = None
         while end > start:
             piece = word[start:end] if start == 0 else "##" + word[start:end]
@@ -77,11 +81,12 @@ class WordPieceEncoder:
         self.max_chars = max_chars
         self.cache_size = cache_size
         self.cache: dict[str, list[int]] = {}
+        self.longest = max(map(len, vocab), default=0)
 
     def word_ids(self, word: str) -> list[int]:
         ids = self.cache.get(word)
         if ids is None:
-            ids = encode_word(word, self.vocab, self.unk_id, self.max_chars)
+            ids = encode_word(word, self.vocab, self.unk_id, self.max_chars, self.longest)
             if len(self.cache) < self.cache_size:
                 self.cache[word] = ids
         return ids

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,17 @@ def test_word_pieces():
     assert enc.encode("") == [2, 3]
 
 
+def test_long_words_get_the_same_pieces_when_only_possible_lengths_are_tried():
+    rng = random.Random(8)
+    pieces = {"".join(rng.choice("ab") for _ in range(rng.randint(1, 6))) for _ in range(40)} | {"a", "b"}
+    table = {piece: i for i, piece in enumerate(sorted(pieces | {"##" + piece for piece in pieces if piece != "b"}), 5)}
+    encoder = WordPieceEncoder(table, 1, None, None)
+    words = ["".join(rng.choice("aaab") for _ in range(rng.choice([1, 7, 99, 100, 101]))) for _ in range(300)]
+    covers = [encode_word(word, table, 1) for word in words]
+    assert [encoder.word_ids(word) for word in words] == covers
+    assert any(len(cover) > 20 for cover in covers) and [1] in covers
+
+
 def test_raw_posts_to_token_events(spark, vocab):
     raw = spark.createDataFrame(RAW, POST_SCHEMA)
     tokens = prepare_post_tokens(raw, vocab)
