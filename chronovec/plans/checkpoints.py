@@ -1,9 +1,9 @@
 """A store that keeps the best model checkpoint seen so far, judged by a monitored metric.
 
 Each offered checkpoint carries its step and metric value. A better one (strictly lower for ``min``, strictly
-higher otherwise; so ties keep the earlier step) is written to ``<path>/step=<n>`` and the superseded folder, which
-this store wrote itself, is removed. Offering the same step again changes nothing. The kept steps are recorded
-in ``<path>/history``, from which a store that is opened again knows its best step.
+higher otherwise; so ties keep the earlier step) is written to ``<path>/step=<n>`` and recorded in ``<path>/history``, from
+which a store that is opened again knows its best step. Only then is the superseded folder removed, so a crash never leaves the
+record without its checkpoint; a folder that an earlier run wrote stays. Offering the same step again changes nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ class CheckpointStore:
         self.mode = mode
         self.best_step: int | None = None
         self.best_value: float | None = None
+        self._written: set[int] = set()
         if path_exists(spark, f"{self.path}/history"):
             kept = spark.read.parquet(f"{self.path}/history")
             best = kept.orderBy("value" if mode == "min" else F.desc("value"), "step").first()
@@ -37,12 +38,13 @@ class CheckpointStore:
             return False
         target = f"{self.path}/step={step}"
         rows.write.mode("overwrite").parquet(target)
-        if self.best_step is not None:
-            remove_path(self.spark, f"{self.path}/step={self.best_step}")
-        self.best_step, self.best_value = step, value
+        superseded, self.best_step, self.best_value = self.best_step, step, value
         self.spark.createDataFrame([(step, value)], "step long, value double").write.mode("append").parquet(
             f"{self.path}/history"
         )
+        if superseded in self._written:
+            remove_path(self.spark, f"{self.path}/step={superseded}")
+        self._written.add(step)
         return True
 
     def read(self) -> DataFrame:

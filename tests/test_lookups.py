@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from chronovec.operators.draws import decode_draws
 from chronovec.operators.tokens import tokenize_words
 from chronovec.plans.checkpoints import CheckpointStore
@@ -35,3 +37,15 @@ def test_a_reopened_store_refuses_a_worse_checkpoint(spark):
     assert not store.offer(rows, 20, 0.6)
     assert store.offer(rows, 30, 0.4)
     assert CheckpointStore(spark, path).best_step == 30
+
+
+def test_a_crash_before_the_record_keeps_the_old_checkpoint(spark, monkeypatch):
+    path = new_work_dir(spark, "crashed-store")
+    store = CheckpointStore(spark, path)
+    assert store.offer(spark.range(2), 1, 0.5)
+    monkeypatch.setattr(spark, "createDataFrame", lambda *_: 1 / 0)  # the step after writing the vectors
+    with pytest.raises(ZeroDivisionError):
+        store.offer(spark.range(3), 2, 0.4)
+    monkeypatch.undo()
+    reopened = CheckpointStore(spark, path)
+    assert (reopened.best_step, reopened.read().count()) == (1, 2)
