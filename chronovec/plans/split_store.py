@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronovec.functions.text import days_since
-from chronovec.operators.split import attach_split, split_by_entity
-from chronovec.operators.tokens import explode_tokens, inverse_frequency
-from chronovec.plans.posts import TOKEN_COLUMNS, tokenize_records
-from chronovec.session import materialize, path_exists, remove_path
+from chronovec.operators.split import attach_split, split_by_entity, write_by_split
+from chronovec.plans.posts import TOKEN_COLUMNS, tokenize_records, weighted_tokens
+from chronovec.session import materialize, path_exists
 
 POST_COLUMNS = ["entity_id", "record_id", "ts", "label", "text"]
 _PUBLISHED = "version long, delivery string"
@@ -56,11 +55,9 @@ class SplitStore:
         version, names = len(known), [*known, name]
         posts = self._read("posts", names)
         start = posts.agg(F.min("ts")).first()[0]
-        events = explode_tokens(posts.withColumn("time", days_since(F.lit(start), F.col("ts"))))
-        events = materialize(events, f"{self.path}/events/{version}")
-        tokens = attach_split(inverse_frequency(events), self._read("authors", names))
-        tokens.select(*TOKEN_COLUMNS, "split").write.mode("overwrite").partitionBy("split").parquet(f"{self.path}/tokens/{version}")
-        remove_path(self.spark, f"{self.path}/events/{version}")
+        # Whole posts meet their author's split, before they are taken apart into many rows.
+        posts = attach_split(posts, self._read("authors", names)).withColumn("time", days_since(F.lit(start), F.col("ts")))
+        write_by_split(weighted_tokens(posts, keep=("split",)), f"{self.path}/tokens/{version}")
         self.spark.createDataFrame([(version, name)], _PUBLISHED).coalesce(1).write.mode("append").parquet(f"{self.path}/published")
         return True
 
