@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chronovec.operators import classifier
 from chronovec.operators import sampling as smp
 from chronovec.operators.classifier import (
     fit_classifier,
@@ -174,6 +175,19 @@ def test_classifier_learns_planted_labels(spark):
     assert best > 0 and found[best, "val", "auroc"] > 0.9 and found[best, "train", "auroc"] > 0.5
 
 
+def test_a_step_scores_its_records_once(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = [(f"e{i}", i, rng.integers(0, 6, 4).tolist(), 4, i % 2) for i in range(30)]
+    seqs = spark.createDataFrame(rows, "entity_id string, record_id bigint, token_ids array<bigint>, length int, label bigint")
+    vectors = spark.createDataFrame([(i, rng.normal(size=3).tolist()) for i in range(6)], "token_id bigint, vector array<double>")
+    expected = classifier.evaluate_sequences(seqs, vectors, init_layers(3, 4, 5))["auroc"]
+    scored, evaluate = [], classifier.evaluate_dense
+    monkeypatch.setattr(classifier, "evaluate_dense", lambda *args: scored.append(args) or evaluate(*args))
+    _, _, history, _ = fit_classifier(spark, seqs, seqs, vectors, hidden=4, steps=1, seed=5)
+    assert len(scored) == 2  # the validation records, before and after the step
+    assert [row[6] for row in history if row[4:6] == ("train", "auroc")] == pytest.approx([expected])
+
+
 def test_dense_sums_over_many_partitions(spark):
     rows = spark.range(3000).select((F.col("id") % 3).alias("k"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("v"))
     found = {r["k"]: r["v"] for r in sum_vectors_dense(rows.repartition(300), ["k"], "v").collect()}
