@@ -54,6 +54,17 @@ def test_time_context_of_a_fixed_target(spark, tokens):
     assert counts.get(103, 0) == 0
 
 
+def test_rows_too_far_away_to_be_drawn_get_no_number(spark, tokens, monkeypatch):
+    seen = []
+    uniform = smp.keyed.uniform
+    monkeypatch.setattr(smp.keyed, "uniform", lambda *parts: F.when(F.assert_true(F.abs("dt") < 2.5).isNull(), uniform(*parts)))
+    far = tokens.where("entity_id = 'ann'").withColumn("time", F.when(F.col("record_id") == 103, 50.0).otherwise(F.col("time")))
+    for record, dt in ((101, {0.0, 0.25}), (103, {0.0})):
+        target = far.where((F.col("record_id") == record) & (F.col("pos") == 0)).withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(50))))
+        seen.append({r["dt"] for r in smp.sample_time_context(far, target, sigma=0.25, seed=9).collect()} == dt)
+    assert seen == [True, True]
+
+
 def test_time_context_can_exclude_the_target(spark, tokens):
     target = spark.createDataFrame([("bob", 1, 201, 0, 0.5, 4)],
                                    "entity_id string, draw int, record_id bigint, pos int, time double, token_id bigint")
