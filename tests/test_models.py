@@ -40,6 +40,17 @@ def test_scores_loss_and_accuracy(spark, model, examples):
     assert m["accuracy"] == pytest.approx(2 / 3)
 
 
+def test_small_models_score_examples_where_they_lie(spark, model, monkeypatch):
+    rows = [(t, c, [1.0, 0.0, 0.0]) for t, c in EXAMPLES] + [(1, [9, 2], [1.0, 0.0]), (1, [2], [1.0]), (9, [1], [1.0]), (2, None, None)]
+    examples = spark.createDataFrame(rows, "target bigint, context array<bigint>, labels array<double>").repartition(3)
+    monkeypatch.setattr("chronovec.operators.skipgram.BROADCAST_LIMIT_BYTES", -1)
+    joined = example_metrics(examples, model)
+    monkeypatch.undo()
+    monkeypatch.setattr("chronovec.operators.skipgram.sized_for_join", lambda *_: pytest.fail("a join for each evaluation"))
+    assert example_metrics(examples, model) == pytest.approx(joined)
+    assert joined["n"] == 5
+
+
 def test_gradient_norm_and_one_nesterov_step(spark, model, examples):
     grads, _, n = gradients(examples, model)
     assert n == 9
