@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,44 @@ def test_only_classes_that_are_not_connected_yet_are_searched(spark, monkeypatch
     assert all(200 in group for group in groups.values())
 
 
+def test_shingles_with_the_same_classes_are_searched_once(spark):
+    shared = [(i, 100, key, 3) for key in range(50) for i in range(3)] + [(i, 100, 50, 2) for i in range(2)]
+    shared = spark.createDataFrame(shared, "class long, n long, key long, classes long")
+    known = spark.createDataFrame([], "node long, component long")
+    found = near_duplicates.search_groups(shared, known, 75, Scratch(spark, "near")).collect()
+    assert sorted((r.key, r["class"]) for r in found) == [(0, 0), (0, 1), (0, 2), (50, 0), (50, 1)]
+
+
+@pytest.mark.parametrize("small", [near_duplicates.SMALL, 50])
+def test_a_large_group_of_near_copies_gives_few_pairs(monkeypatch, small):
+    monkeypatch.setattr(near_duplicates, "SMALL", small)
+    copies, keys = 300, 5
+    sets = [np.sort(np.append(np.arange(1, 98), [1000 + i, 2000 + i, 3000 + i]).astype(np.uint64)) for i in range(copies)]
+    counts = [np.bincount((s & np.uint64(255)).astype(int), minlength=near_duplicates.GROUPS).astype(np.uint8).tobytes() for s in sets]
+    group = {
+        "class": range(copies), "n": [100] * copies, "component": range(copies), "counts": counts,
+        "detail": [near_duplicates._detail(s) for s in sets], "lows": [list(range(1, near_duplicates.LOWS + 1))] * copies,
+    }
+    rows = [pa.RecordBatch.from_pydict({"key": [k] * copies, "shingle": [k] * copies, **group}) for k in range(1, keys + 1)]
+    found = [pair for batch in near_duplicates._search(75)(iter(rows)) for pair in batch.to_pylist()]
+    if small < 100:  # larger sets are only compared by counts here, but each pair comes once
+        assert len(found) == copies * (copies - 1) // 2
+        assert not any(pair["sure"] for pair in found)
+    else:
+        assert len(found) == copies - 1
+        assert all(pair["sure"] for pair in found)
+
+
+def test_sets_around_the_size_that_is_compared_whole_are_linked(spark):
+    def text(first: int, last: int) -> str:
+        return " ".join(f"w{i}" for i in range(first, last))
+
+    texts = [text(0, 240), text(0, 300), text(1000, 1400), text(1020, 1420), text(2000, 2400), text(2100, 2500), text(0, 180)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 5, 6: 6}
+
+
 def test_very_long_texts_are_compared_across_tree_nodes():
     sizes = np.append(np.linspace(50_000, 69_999, near_duplicates.LEAF), np.linspace(70_000, 90_000, near_duplicates.LEAF)).astype(int)
     counts = np.full((len(sizes), near_duplicates.GROUPS), near_duplicates.FULL, dtype=np.uint8)
