@@ -45,9 +45,7 @@ def sample_time_context(spark: SparkSession, data_dir: str, draws: int = 1, seed
 def sample_window_context(spark: SparkSession, data_dir: str, draws: int = 1, seed: int = SEED,
                           window: int = 5) -> DataFrame:
     """One positive per sampled target, uniform within ``window`` timeline positions."""
-    tokens = post_tokens(spark, data_dir)
-    positioned = smp.timeline_positions(tokens)
-    targets = smp.sample_targets(positioned, draws, seed, extra_fields=["tpos", "n_events"])
+    positioned, targets = smp.placed_targets(post_tokens(spark, data_dir), draws, seed)
     out = smp.sample_window_context(positioned, targets, window, seed)
     return out.select("entity_id", "draw", "target", "positive", "offset")
 

@@ -84,6 +84,23 @@ def test_window_context_stays_in_the_window(spark, tokens):
     assert {r["positive"] for r in firsts} <= {5, 7}
 
 
+def test_window_context_by_places_is_that_by_positions(spark, tokens):
+    positioned = smp.timeline_positions(tokens)
+    targets = smp.sample_targets(positioned, 50, seed=3, extra_fields=["tpos", "n_events"])
+    expected = smp.sample_window_context(positioned, targets, window=2, seed=3)
+    found = smp.sample_window_context(*smp.placed_targets(tokens, 50, seed=3), window=2, seed=3)
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert found.count() == 50
+
+
+def test_draws_among_all_rows_build_no_text(spark, tokens, capsys):
+    targets = smp.sample_targets(tokens, 2)
+    for drawn in (targets, smp.sample_time_context(tokens, targets)):
+        drawn.explain()
+        plan = capsys.readouterr().out
+        assert "xxhash64" in plan and "md5" not in plan
+
+
 def test_negatives_are_uniform_and_in_range(spark):
     ex = spark.range(3000).select(F.col("id").cast("string").alias("entity_id"), F.lit(1).alias("draw"))
     neg = smp.sample_negatives(ex, 20, k=10, seed=1)
