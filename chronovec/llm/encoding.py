@@ -25,6 +25,7 @@ from chronovec.llm.texts import read_documents, text_bytes
 from chronovec.session import ship_package
 
 VOCABULARY = "word_bpe_49k.json"
+RETURNED_BYTES = 1_000_000  # of texts whose tokens are given back at once
 
 
 class WordCoder(merges.Coder):
@@ -101,22 +102,23 @@ def token_digests(spark: SparkSession, text: Column, path: str | None = None) ->
     return digests(text)
 
 
+def encoded(coder: WordCoder, columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Every text's tokens and what they decode to, some texts at a time, as both take several times the room of their texts."""
+    for column in columns:
+        for texts in coder.batches(column, RETURNED_BYTES):
+            ids, rows = coder.encode(texts)
+            tokens = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(ids.astype("i4")))
+            decoded = pa.array([str(part, "utf-8") for part in coder.decode(ids, rows)], pa.string())
+            yield pa.StructArray.from_arrays([tokens, decoded], names=["token_ids", "decoded"])
+
+
 def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``doc_id, token_ids, decoded``: every text's tokens and what they decode to."""
     vocabulary = SharedVocabulary(docs.sparkSession, path, VOCABULARY)
 
     @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = vocabulary.coder(WordCoder)
-        for column in columns:
-            tokens, decoded = [], []
-            for texts in coder.batches(column):
-                ids, rows = coder.encode(texts)
-                tokens += np.split(ids.astype("i4"), rows[1:-1])
-                decoded += [bytes(part).decode() for part in coder.decode(ids, rows)]
-            yield pa.StructArray.from_arrays(
-                [pa.array(tokens, pa.list_(pa.int32())), pa.array(decoded, pa.string())], names=["token_ids", "decoded"]
-            )
+        return encoded(vocabulary.coder(WordCoder), columns)
 
     return docs.select("doc_id", encode("text").alias("_")).select("doc_id", "_.*")
 

@@ -300,8 +300,8 @@ class Coder:
         raw, places = text_bytes(pa.array(found, pa.large_string()))
         return raw, places, np.array(offsets)
 
-    def batches(self, column: pa.Array) -> Iterator[list[str]]:
-        """The column's texts, null ones empty, a few megabytes at a time."""
+    def batches(self, column: pa.Array, size: int = TEXT_BYTES) -> Iterator[list[str]]:
+        """The column's texts, null ones empty, ``size`` bytes at a time."""
         _, offsets = text_bytes(column)
-        for first, last in blocks(offsets, TEXT_BYTES):
+        for first, last in blocks(offsets, size):
             yield [text or "" for text in column[first:last].to_pylist()]

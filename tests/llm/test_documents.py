@@ -202,6 +202,19 @@ def test_tokens_equal_those_of_the_tokenizer_library(docs, rows):
     assert _counted(token_counts.count_tokens(docs).drop("fitting_bytes")) == counts
 
 
+@needs_tokenizers
+def test_tokens_and_decoded_texts_come_in_small_parts(monkeypatch):
+    coder = encoding.WordCoder(merges.load(os.path.join(TOKENIZERS, encoding.VOCABULARY)))
+    texts = [None, "one two three", "", "four", "five six"]
+    monkeypatch.setattr(encoding, "RETURNED_BYTES", 13)
+    parts = list(encoding.encoded(coder, iter([pa.array(texts), pa.array([], pa.string())])))
+    assert [len(part) for part in parts] == [3, 2]
+    found = [row for part in parts for row in part.to_pylist()]
+    assert [row["decoded"].split() for row in found] == [(text or "").split() for text in texts]
+    for text, row in zip(texts, found, strict=True):
+        assert row["token_ids"] == coder.encode([text or ""])[0].tolist()
+
+
 @needs_tokenizers
 def test_a_budget_holds_the_longest_start_that_fits():
     counter = token_counts.PrefixCounter(merges.load(os.path.join(TOKENIZERS, token_counts.VOCABULARY)))
