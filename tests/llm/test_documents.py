@@ -210,7 +210,7 @@ def test_tokens_and_decoded_texts_come_in_small_parts(monkeypatch):
     parts = list(encoding.encoded(coder, iter([pa.array(texts), pa.array([], pa.string())])))
     assert [len(part) for part in parts] == [3, 2]
     found = [row for part in parts for row in part.to_pylist()]
-    assert [row["decoded"].split() for row in found] == [(text or "").split() for text in texts]
+    assert [row["decoded"] for row in found] == [" ".join(f"{word}</w>" for word in (text or "").split()) for text in texts]
     for text, row in zip(texts, found, strict=True):
         assert row["token_ids"] == coder.encode([text or ""])[0].tolist()
 
